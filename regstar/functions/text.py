@@ -24,9 +24,6 @@ WHITESPACE_CHARS = (
     "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-WS_CLASS = "[" + "".join(f"\\x{{{ord(c):04X}}}" for c in WHITESPACE_CHARS) + "]"
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
-_ONLY_WS = f"^{WS_CLASS}*$"
 
 # Cell values read as "missing": the default NA tokens of pandas 2.x
 # ``read_csv``, matched exactly (the empty string is handled as blank).
@@ -42,13 +39,17 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (like ``str.strip``)."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode whitespace (like ``str.strip``).
+
+    ``btrim`` with an explicit character set is a plain scan from both ends,
+    several times cheaper than an anchored regular expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for the empty string or whitespace only; NULL stays NULL."""
-    return _col(c).rlike(_ONLY_WS)
+    return strip_ws(c) == ""
 
 
 def is_missing(c: Column | str) -> Column:
