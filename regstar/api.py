@@ -16,9 +16,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from regstar import jobs
 from regstar.plans import analytics as A
+from regstar.plans import ingest as I
+from regstar.plans import quality as Q
 from regstar.plans.star import Star
+from regstar.session import run_dir
+from regstar.sources.exports import notice_exports, notice_raw_lines, register_lines
 
 # Fixed reporting day: the day after the last monthly register snapshot.
 REPORT_DAY = dt.date(2024, 10, 1)
@@ -166,3 +172,98 @@ def inactive_companies_with_notices(
     spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_DAY
 ) -> DataFrame:
     return A.inactive_companies_with_notices(_star(spark, data_dir), as_of)
+
+
+# ------------------------------------------------------------- ingestion
+def _register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return register_lines(spark, data_dir)
+
+
+def clean_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.clean_register_export(_register_lines(spark, data_dir))
+
+
+def register_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.register_line_rejects(_register_lines(spark, data_dir))
+
+
+def load_register_seed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    return I.load_register_seed(_register_lines(spark, data_dir), strict)
+
+
+def load_company_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.load_company_register(_register_lines(spark, data_dir))
+
+
+def validate_notice_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.validate_notice_export(notice_raw_lines(spark, data_dir))
+
+
+def raw_notice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.raw_notice_line_rejects(notice_raw_lines(spark, data_dir))
+
+
+def scan_notices_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.scan_notices_inferred(notice_raw_lines(spark, data_dir))
+
+
+def load_bronze_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.load_bronze_notices(notice_exports(spark, data_dir))
+
+
+def build_silver_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.build_silver_notices(load_bronze_notices(spark, data_dir))
+
+
+def bronze_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.bronze_file_counts(load_bronze_notices(spark, data_dir))
+
+
+def silver_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.silver_unique_violations(build_silver_notices(spark, data_dir))
+
+
+def weekly_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Load bronze, rebuild silver (both written under the shared folder) and
+    return silver's three data tests."""
+    return jobs.weekly_refresh(spark, notice_exports(spark, data_dir), run_dir(spark, "weekly_refresh"),
+                               run_date or dt.date.today())
+
+
+def missing_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.missing_key_report(notice_exports(spark, data_dir))
+
+
+# ----------------------------------------------------------- data quality
+def invalid_vat_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.invalid_vat_codes(_star(spark, data_dir).cleaned_register)
+
+
+def malformed_registry_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.malformed_registry_codes(_star(spark, data_dir).current_exports)
+
+
+def duplicate_notice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.duplicate_notice_numbers(_star(spark, data_dir).current_exports)
+
+
+def orphan_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return Q.orphan_notices(star.current_exports, star.cleaned_register)
+
+
+def date_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.date_parse_quality(_star(spark, data_dir).current_exports)
+
+
+def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return Q.overlong_values(star.cleaned_register, star.listings.where(~F.col("is_conflict")))
+
+
+def conflicting_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.conflicting_register_rows(_star(spark, data_dir).cleaned_register)
+
+
+def activity_area_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.activity_area_variants(_star(spark, data_dir).current_exports)

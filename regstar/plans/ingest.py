@@ -175,7 +175,7 @@ def notice_line_cells(raw: DataFrame) -> DataFrame:
     lines = notice_lines(raw).where(
         (F.col("line_no") > 1) & (F.col("line") != "") & (F.col("field_count") <= len(NOTICE_FIELDS))
     )
-    cells = [missing_to_null(unquote(F.col("fields")[i])).alias(name) for i, name in enumerate(NOTICE_FIELDS)]
+    cells = [missing_to_null(unquote(F.get(F.col("fields"), i))).alias(name) for i, name in enumerate(NOTICE_FIELDS)]
     return lines.select("file_name", "line_no", *cells)
 
 
