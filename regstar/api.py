@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from regstar import jobs
 from regstar.plans import analytics as A
+from regstar.plans import history as H
 from regstar.plans import ingest as I
 from regstar.plans import quality as Q
 from regstar.plans.star import Star
@@ -30,6 +31,8 @@ from regstar.sources.exports import notice_exports, notice_raw_lines, register_l
 REPORT_DAY = dt.date(2024, 10, 1)
 # Moment of the register state returned by ``companies_as_of`` by default.
 STATE_MOMENT = dt.datetime(2024, 8, 15)
+# Day of the notice register returned by ``notices_as_of`` by default.
+NOTICE_DAY = dt.date(2024, 9, 5)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -267,3 +270,37 @@ def conflicting_register_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_area_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.activity_area_variants(_star(spark, data_dir).current_exports)
+
+
+# ---------------------------------------------------------- change history
+def register_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.register_snapshot_changes(_star(spark, data_dir).cleaned_register)
+
+
+def company_name_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.company_name_changes(_star(spark, data_dir).cleaned_register)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.status_transitions(_star(spark, data_dir).cleaned_register)
+
+
+def notice_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.notice_export_changes(_star(spark, data_dir).current_exports)
+
+
+def notices_as_of(spark: SparkSession, data_dir: str, as_of: dt.date = NOTICE_DAY) -> DataFrame:
+    return H.notices_as_of(_star(spark, data_dir).current_exports, as_of)
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.late_deliveries(notice_exports(spark, data_dir))
+
+
+def stale_active_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.stale_active_notices(_star(spark, data_dir).current_exports)
+
+
+def notice_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return H.notice_name_mismatch(star.current_exports, star.dim_companies)
