@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from regstar import jobs
 from regstar.plans import analytics as A
 from regstar.plans import history as H
+from regstar.plans import integrity as S
 from regstar.plans import ingest as I
 from regstar.plans import quality as Q
 from regstar.plans.star import Star
@@ -304,3 +305,14 @@ def stale_active_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
     return H.notice_name_mismatch(star.current_exports, star.dim_companies)
+
+
+# ------------------------------------------------------------- star jobs
+def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.star_integrity_checks(_star(spark, data_dir))
+
+
+def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the whole star schema under a new folder in the shared storage and
+    return each table's row count."""
+    return jobs.refresh_star(_star(spark, data_dir), run_dir(spark, "refresh_star"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar.plans import ingest as I
+from regstar.plans.star import Star
 from regstar.sources.exports import latest_deliveries
 
 
@@ -73,3 +74,53 @@ def weekly_refresh(spark: SparkSession, exports: DataFrame, base: str, run_date:
     I.build_silver_notices(bronze).write.mode("overwrite").parquet(f"{base}/silver")
     silver = spark.read.parquet(f"{base}/silver")
     return I.silver_tests(silver)
+
+
+STAR_TABLES = ["dim_companies", "dim_legal", "dim_status", "dim_activity", "dim_date", "fact_mtr", "fact_companies"]
+
+
+def refresh_star(star: Star, base: str) -> DataFrame:
+    """Write all five dimensions and both facts under ``base`` in one run, plus
+    the notices and register rows the build rejected, and return the row
+    count of every table written.
+
+    The per-snapshot register states and the accepted notice listings feed
+    several tables, so they are written first and read back: every later
+    table starts from stored data, and a lost executor never sends the run
+    back to the raw exports.  The facts are built from the stored company
+    dimension.
+    """
+    spark = star.exports.sparkSession
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/_staging/{name}")
+        return spark.read.parquet(f"{base}/_staging/{name}")
+
+    star.__dict__["register_states"] = stage("register_states", star.register_states)
+    star.__dict__["notice_candidates"] = stage("notice_candidates", star.notice_candidates)
+    written: list[str] = []
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        written.append(name)
+        return spark.read.parquet(f"{base}/{name}")
+
+    dims = write("dim_companies", star.dim_companies)
+    conflicts = write("dim_companies_conflicts", star.company_conflicts)
+    star.__dict__["_versions"] = (dims, conflicts)
+    write("dim_legal", star.dim_legal)
+    write("dim_status", star.dim_status)
+    write("dim_activity", star.dim_activity)
+    write("dim_date", star.dim_date())
+    write("fact_mtr", star.fact_mtr)
+    write("fact_mtr_rejects", star.notice_rejects)
+    write("fact_companies", star.fact_companies)
+    counts = [
+        spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "row_count")
+        for name in written
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
