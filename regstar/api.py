@@ -26,7 +26,9 @@ from regstar.plans import ingest as I
 from regstar.plans import quality as Q
 from regstar.plans.star import Star
 from regstar.session import run_dir
-from regstar.sources.exports import notice_exports, notice_raw_lines, register_lines
+from regstar.plans.register import DIM_COMPANY_COLUMNS
+from regstar.sources.exports import notice_exports, notice_raw_lines, register_lines, register_snapshots
+from regstar.streaming.register import merge_new_snapshots
 
 # Fixed reporting day: the day after the last monthly register snapshot.
 REPORT_DAY = dt.date(2024, 10, 1)
@@ -316,3 +318,12 @@ def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the whole star schema under a new folder in the shared storage and
     return each table's row count."""
     return jobs.refresh_star(_star(spark, data_dir), run_dir(spark, "refresh_star"))
+
+
+def upsert_dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the register snapshots one file at a time, in arrival order, into
+    a company dimension kept under the shared folder; return the result."""
+    rows = register_snapshots(spark, data_dir)
+    return merge_new_snapshots(spark, rows, run_dir(spark, "upsert_dim_companies")).select(
+        *DIM_COMPANY_COLUMNS
+    )
