@@ -124,3 +124,25 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def append_new_members(members: DataFrame, path: str, natural_key: list[str]) -> DataFrame:
+    """Append to an insert-only dimension the members whose natural key it
+    lacks (NULLs equal), and return the dimension.
+
+    Existing members are never rewritten, so their ids stay as they are; an
+    anti join against the stored keys picks the new ones.
+    """
+    spark = members.sparkSession
+    try:
+        stored = spark.read.parquet(path).select(*natural_key)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        stored = None
+    fresh = members
+    if stored is not None:
+        on = [members[k].eqNullSafe(stored[k]) for k in natural_key]
+        fresh = members.join(stored, on, "left_anti")
+    fresh.write.mode("append").parquet(path)
+    return spark.read.parquet(path)

@@ -305,10 +305,17 @@ def write_bronze(bronze: DataFrame, path: str, loaded_files: list[str] | None =
     Dynamic partition overwrite replaces the partitions present in the
     data and keeps every other file's rows.  A loaded file with no kept rows
     gets an empty overwrite of its own partition, so it is emptied too.
-    Rows are stored ordered by registry code within each file.
+
+    Rows are range-partitioned by (file, registry code, row hash) and sorted
+    within each task, so every written part is ordered by registry code and
+    the parts of one file cover disjoint code ranges.  The row hash lets the
+    range partitioner split a company holding a large share of a file's rows
+    across several tasks; being computed from the row, it is the same when a
+    lost task is recomputed.
     """
+    tie = F.xxhash64(*[F.col(c) for c in BRONZE_COLUMNS])
     (
-        bronze.repartition("allikas").sortWithinPartitions("allikas", "registrikood")
+        bronze.repartitionByRange("allikas", "registrikood", tie).sortWithinPartitions("allikas", "registrikood")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("allikas").parquet(path)
     )

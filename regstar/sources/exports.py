@@ -8,9 +8,12 @@ every field a nullable string, exactly as a CSV reader delivers it.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regstar.functions.csvline import cp1257_table
 from regstar.session import lookup_join, read_table
 
 # The nine notice fields, named as the normalised export headers.
@@ -67,3 +70,71 @@ def current_rows(exports: DataFrame) -> DataFrame:
     """
     chosen = latest_deliveries(exports).select("source_file", "delivery")
     return lookup_join(exports, chosen, ["source_file", "delivery"], "left_semi")
+
+
+# ------------------------------------------------------------- CSV files
+# Raw header of the weekly notice export, in file order.
+NOTICE_HEADER = [
+    "Number", "Ettevõtja nimi", "Registrikood", "Kehtivuse algus", "Kehtivuse lopp",
+    "Kehtiv", "Tegevusala", "Tegevusala liik", "Lisainfo",
+]
+
+
+def field_name(header: str) -> str:
+    """Column name of a raw header: stripped, lowercased, accents removed,
+    spaces as underscores (``'Ettevõtja nimi'`` becomes ``ettevotja_nimi``)."""
+    decomposed = unicodedata.normalize("NFKD", header.strip().lower())
+    plain = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    return "_".join(plain.split())
+
+
+def read_notice_csv(spark: SparkSession, path: str, encoding: str = "windows-1257") -> DataFrame:
+    """Read notice export CSV files (``;``-separated, header, ``"`` quoting)
+    as all-string columns named by :func:`field_name`, plus ``source_file``.
+
+    Each line is one record (no field spans lines), so files split into
+    many tasks.  Spark's CSV reader accepts only a few charsets, so
+    ``windows-1257`` files are read as ISO-8859-1 (one character per byte,
+    which keeps ``;`` and ``"`` exact) and every cell is then remapped with
+    the windows-1257 table; other encodings are passed to the reader.
+    """
+    single_byte = encoding.lower() in ("windows-1257", "cp1257")
+    df = (
+        spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
+        .option("encoding", "ISO-8859-1" if single_byte else encoding)
+        .option("inferSchema", False).option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    if single_byte:
+        src, dst = cp1257_table()
+        headers = [c.encode("latin-1").decode("cp1257", errors="replace") for c in df.columns]
+        df = df.select(*[F.translate(F.col(f"`{c}`"), src, dst).alias(h) for c, h in zip(df.columns, headers)])
+    renamed = df.toDF(*[field_name(c) for c in df.columns])
+    return renamed.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
+
+
+class SnapshotMissing(FileNotFoundError):
+    """No validated notice snapshot exists for the requested day."""
+
+
+def read_notice_snapshot(spark: SparkSession, snapshots_dir: str, day: str) -> DataFrame:
+    """The validated snapshot ``MTR_<day>.csv`` written by the validation job;
+    raises :class:`SnapshotMissing` when that day has none."""
+    name = f"MTR_{day}.csv"
+    try:
+        df = spark.read.option("header", True).option("escape", '"').csv(f"{snapshots_dir}/snapshot={name}")
+        df.schema
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            raise SnapshotMissing(f"no notice snapshot {name} in {snapshots_dir}") from err
+        raise
+    return df.withColumn("allikas", F.lit(name))
+
+
+def read_clean_register_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the clean register CSV (UTF-8, ``;``, header, minimal quoting) as
+    strings, keeping empty cells as empty strings."""
+    return (
+        spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
+        .option("emptyValue", "").option("inferSchema", False).csv(path)
+    )
