@@ -327,3 +327,7 @@ def upsert_dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_new_snapshots(spark, rows, run_dir(spark, "upsert_dim_companies")).select(
         *DIM_COMPANY_COLUMNS
     )
+
+
+def notice_churn_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.notice_churn_by_sector(_star(spark, data_dir).current_exports)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from regstar.functions.dates import dated_end, end_kind
 from regstar.functions.text import clean_cell, is_missing, strip_ws
+from regstar.plans.notices import activity_columns
 from regstar.plans.register import TRACKED_ATTRIBUTES
 from regstar.sources.exports import NOTICE_FIELDS
 
@@ -137,6 +138,40 @@ def notice_export_changes(current: DataFrame) -> DataFrame:
     )
 
 
+def notice_churn_by_sector(current: DataFrame) -> DataFrame:
+    """Notices added and removed per activity area between consecutive exports.
+
+    A notice's area in one export is the smallest normalised area among its
+    rows there.  An added notice counts under its area in the new export, a
+    removed one under its area in the export that last listed it.  One
+    window per notice number finds both; the counts then aggregate per
+    (export, area).
+    """
+    keyed = activity_columns(current.select("number", "export_date", "tegevusala", "tegevusala_liik", "lisainfo"))
+    per = keyed.groupBy("number", "export_date").agg(F.min("activity_area").alias("activity_area"))
+    dates = current.select("export_date").distinct()
+    pairs = F.broadcast(listing_pairs(dates, "export_date"))
+    by_key = Window.partitionBy("number").orderBy("export_date")
+    seen = per.select(
+        "number", "export_date", "activity_area",
+        F.lag("export_date").over(by_key).alias("_prev_seen"),
+        F.lead("export_date").over(by_key).alias("_next_seen"),
+    ).join(pairs, "export_date")
+    added = seen.where(
+        F.col("_prev_listing").isNotNull() & ~F.col("_prev_seen").eqNullSafe(F.col("_prev_listing"))
+    ).select("export_date", "activity_area", F.lit(1).alias("a"), F.lit(0).alias("r"))
+    removed = seen.where(
+        F.col("_next_listing").isNotNull() & ~F.col("_next_seen").eqNullSafe(F.col("_next_listing"))
+    ).select(F.col("_next_listing").alias("export_date"), "activity_area", F.lit(0).alias("a"), F.lit(1).alias("r"))
+    counts = added.unionByName(removed).groupBy("export_date", "activity_area").agg(
+        F.sum("a").cast("bigint").alias("added_count"), F.sum("r").cast("bigint").alias("removed_count")
+    )
+    previous = pairs.select("export_date", F.col("_prev_listing").alias("previous_date"))
+    return counts.join(previous, "export_date").select(
+        "export_date", "previous_date", "activity_area", "added_count", "removed_count"
+    )
+
+
 def latest_export_date(current: DataFrame, on_or_before: dt.date | None = None) -> dt.date | None:
     """The newest export date (on or before a day, when given).
 

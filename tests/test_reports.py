@@ -189,3 +189,35 @@ def test_top_holders_agree_with_counts(spark, tables):
     assert [r.notice_count for r in top] == ranked
     hist = api.notice_count_histogram(spark, tables).collect()
     assert sum(r.company_count for r in hist) == len(counts)
+
+
+def test_notice_churn_by_sector(spark, tables):
+    import unicodedata
+
+    def area(v):
+        if v is None:
+            return None
+        s = unicodedata.normalize("NFC", v).strip().lower()
+        return s or None
+
+    cur = _current(_pdf(tables, "mtr_export_rows"))
+    per: dict = {}
+    for r in cur[["export_date", "number", "tegevusala"]].itertuples(index=False):
+        a = area(r.tegevusala)
+        d = per.setdefault(r.export_date, {})
+        if r.number not in d:
+            d[r.number] = a
+        elif a is not None and (d[r.number] is None or a < d[r.number]):
+            d[r.number] = a
+    dates = sorted(per)
+    expected: dict = {}
+    for prev, now in zip(dates, dates[1:]):
+        for n in per[now].keys() - per[prev].keys():
+            k = (now, prev, per[now][n])
+            expected[k] = (expected.get(k, (0, 0))[0] + 1, expected.get(k, (0, 0))[1])
+        for n in per[prev].keys() - per[now].keys():
+            k = (now, prev, per[prev][n])
+            expected[k] = (expected.get(k, (0, 0))[0], expected.get(k, (0, 0))[1] + 1)
+    got = {(r.export_date, r.previous_date, r.activity_area): (r.added_count, r.removed_count)
+           for r in api.notice_churn_by_sector(spark, tables).collect()}
+    assert got == expected
