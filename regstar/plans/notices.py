@@ -52,9 +52,33 @@ def latest_listings(keyed: DataFrame) -> DataFrame:
     )
 
 
-def activity_columns(notices: DataFrame) -> DataFrame:
-    """Adds the normalised activity member and its key to notice rows."""
-    with_nfc = notices.withColumn("_area_nfc", nfc(F.col("tegevusala")))
+def area_spellings(notices: DataFrame) -> DataFrame:
+    """Each distinct raw activity-area spelling with its NFC form.
+
+    Normalisation (the one Python step) runs once per spelling, not once
+    per notice: the spellings are a small vocabulary however many notices
+    there are.
+    """
+    spellings = notices.select("tegevusala").where(F.col("tegevusala").isNotNull()).distinct()
+    return spellings.select("tegevusala", nfc(F.col("tegevusala")).alias("_area_nfc"))
+
+
+def activity_columns(notices: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+    """Adds the normalised activity member and its key to notice rows.
+
+    The NFC forms come from :func:`area_spellings`, joined back on the raw
+    spelling, so the notice rows stay in the JVM.  Both sides derive from
+    the same notices, so the join is planned without counting anything
+    first: adaptive execution measures the spelling side at run time and
+    broadcasts it when it is under the broadcast threshold, else keeps the
+    shuffle join and splits a skewed spelling's partition.
+
+    ``spellings`` may hold a superset of the spellings, already normalised,
+    taken from a cheaper source than ``notices`` (such as the raw rows the
+    notices were chosen from).
+    """
+    vocabulary = spellings if spellings is not None else area_spellings(notices)
+    with_nfc = notices.join(vocabulary, "tegevusala", "left")
     info = F.col("lisainfo")
     return with_nfc.select(
         "*",
@@ -64,7 +88,7 @@ def activity_columns(notices: DataFrame) -> DataFrame:
     ).drop("_area_nfc")
 
 
-def notice_candidates(listings: DataFrame) -> DataFrame:
+def notice_candidates(listings: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Accepted listings with typed dates, end kind and activity member."""
     accepted = listings.where(~F.col("is_conflict"))
     typed = accepted.select(
@@ -75,7 +99,7 @@ def notice_candidates(listings: DataFrame) -> DataFrame:
         end_kind("kehtivuse_lopp").alias("end_kind"),
         "tegevusala", "tegevusala_liik", "lisainfo",
     )
-    members = activity_columns(typed)
+    members = activity_columns(typed, spellings)
     return members.withColumn(
         "dim_activity_id", surrogate_key("activity_area", "activity_type", "additional_info")
     )

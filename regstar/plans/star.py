@@ -104,7 +104,7 @@ class Star:
 
     @cached_property
     def notice_candidates(self) -> DataFrame:
-        return N.notice_candidates(self.listings)
+        return N.notice_candidates(self.listings, N.area_spellings(self.current_exports))
 
     @cached_property
     def dim_activity(self) -> DataFrame:
