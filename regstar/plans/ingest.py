@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from regstar.functions.csvline import decode_cp1257, split_fields, unquote
 from regstar.functions.dates import bronze_end_date, bronze_start_date, parse_date_text
 from regstar.functions.text import is_missing, missing_to_null, scrub
-from regstar.session import lookup_join
+from regstar.operators.joins import lookup_join
 from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS, current_rows
 
 # Columns the bronze loader needs from a notice export.

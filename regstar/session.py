@@ -1,4 +1,4 @@
-"""Session-level helpers: shared storage folders, table reads and guarded joins."""
+"""Session-level helpers: shared storage folders and table reads."""
 
 from __future__ import annotations
 
@@ -6,11 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest row count a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for tables this library writes.
@@ -42,31 +37,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back, cutting lineage.
-
-    Used where one result feeds several actions, so it is computed once and
-    survives the loss of the executors that computed it.
-    """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def lookup_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: list[str] | str,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` to a lookup side, broadcasting it only when proven small.
-
-    The lookup side's row count is measured first (an aggregate over a
-    narrow projection).  Within ``max_rows`` it is broadcast, so ``big`` is
-    not shuffled; beyond it, the join falls back to a shuffle join that
-    adaptive execution may still re-plan or split on skew.
-    """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar.functions.csvline import cp1257_table
-from regstar.session import lookup_join, read_table
+from regstar.operators.joins import lookup_join
+from regstar.session import read_table
 
 # The nine notice fields, named as the normalised export headers.
 NOTICE_FIELDS = [
