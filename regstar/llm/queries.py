@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar.llm import language, packing, simhash
+from regstar.llm import language, packing, simhash, topk
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
@@ -37,3 +37,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding with all others.
+
+    Components are scaled by 1,024 and rounded down, so scores are whole numbers.
+    Vectors that are null or hold a null, infinite or undefined component are left out.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", F.col("embedding").cast("array<double>"))
+    whole = vectors.filter(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    scaled = whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector"))
+    return topk.exact_top_k(scaled, F.col("vec_id") % 100 == 0)
