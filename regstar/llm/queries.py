@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar.llm import language, packing, simhash, topk
+from regstar.llm import language, packing, phrases, simhash, topk
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
@@ -49,3 +49,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = vectors.filter(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     scaled = whole.select("vec_id", F.transform("embedding", lambda x: F.floor(x * 1024)).alias("vector"))
     return topk.exact_top_k(scaled, F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, in runs of 20 words."""
+    return phrases.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
