@@ -44,9 +44,9 @@ def read_words(text: bytes | None, window: int) -> Words:
 
 def automaton(docs: list[Words], known: np.ndarray) -> ahocorasick.Automaton | None:
     """An automaton of all marked phrases in ``docs`` whose hashes are ``known``."""
-    found = ahocorasick.Automaton()
+    found, wanted = ahocorasick.Automaton(), set(known.tolist())
     for doc in docs:
-        for i in doc.marked[np.isin(doc.phrases[doc.marked], known)].tolist():
+        for i in (i for i, h in zip(doc.marked.tolist(), doc.phrases[doc.marked].tolist()) if h in wanted):
             phrase = b" ".join([b"", *doc.words[i : i + PHRASE], b""]).decode("latin-1")
             found.add_word(phrase, len(phrase))
     if not len(found):
