@@ -20,7 +20,7 @@ from regstar.llm.staging import staged
 WINDOW = 20
 # Words of the phrases that automata look for.  Every window holds one whose
 # hash is its smallest, so repeated windows share a repeated phrase.
-PHRASE = 5
+PHRASE = 8
 # Bytes of text that share one automaton.
 SHARD_BYTES = 8 << 20
 
@@ -68,11 +68,32 @@ def located(doc: Words, known: ahocorasick.Automaton, window: int) -> np.ndarray
     return np.flatnonzero(np.cumsum(edges)[: max(0, len(doc.words) - window + 1)] > 0)
 
 
-def _kept(words: list[bytes], starts: np.ndarray, window: int) -> list[bytes]:
+def _without(words: list[bytes], starts: np.ndarray, window: int) -> tuple[int, str, bytes | None]:
+    """How many words the windows at ``starts`` cover, the SHA-256 of the others
+    joined by spaces, and these themselves if they aren't all."""
     edges = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(edges, starts, 1)
     np.add.at(edges, starts + window, -1)
-    return [w for w, gone in zip(words, np.cumsum(edges)[:-1].tolist()) if not gone]
+    left = b" ".join(w for w, gone in zip(words, np.cumsum(edges)[:-1].tolist()) if not gone)
+    n = int((np.cumsum(edges)[:-1] > 0).sum())
+    return n, hashlib.sha256(left).hexdigest(), left if n else None
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Add ``shard``: texts that share a sentence mostly share a shard.
+
+    A text goes by the smallest hash of its sentences.  Where more text than a
+    shard should hold goes by the same one, it is spread over several shards.
+    """
+    sentences = F.transform(F.array_remove(F.split(F.col("text").cast("string"), "[.]"), ""), lambda s: F.xxhash64(s))
+    rows = rows.withColumn("sentence", F.coalesce(F.array_min(sentences), F.lit(0)))
+    sizes = rows.groupBy("sentence").agg(F.sum(F.octet_length("text")).alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    large = sizes.filter(F.col("size") > SHARD_BYTES // 2).select("sentence", F.ceil(F.col("size") / (SHARD_BYTES // 2)).alias("pieces"))
+    piece = F.pmod(F.xxhash64("id", "row"), F.coalesce("pieces", F.lit(1)))
+    return rows.join(large, "sentence", "left").select(
+        "id", "row", "text", F.pmod(F.xxhash64("sentence", piece), F.lit(1 + total // SHARD_BYTES)).cast("int").alias("shard")
+    )
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
@@ -82,9 +103,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     starts earlier: in a document of smaller id, or further up in the same one.
     Windows are judged on the input.  Returns ``id_col, n_words, n_removed,
     kept_sha256`` (of the kept words joined by one space) and ``kept``: those
-    words, or null where nothing was removed.  A null text has no words; rows
-    that share an id count as one document in several parts; rows without an id
-    come last.
+    words, or null where nothing was removed.  A null text has no words.  Rows
+    that share an id follow each other in some order; rows without one come last.
 
     Phrases that occur twice anywhere mark what may recur.  Documents are dealt
     over shards, each with an automaton of the marked phrases its texts can
@@ -95,8 +115,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(1 + size // SHARD_BYTES)).cast("int"))
+    rows = _dealt(rows.withColumn("row", F.monotonically_increasing_id()))
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,79 +127,79 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate([np.zeros(0, np.int64), *phrases])))
             yield pa.RecordBatch.from_arrays([batch.column(1), lists], ["shard", "phrases"])
 
-    phrases = rows.select("text", "shard").mapInArrow(marked, "shard int, phrases array<bigint>").select(
+    # At most one row for each shard and phrase meets in the second step.
+    by_shard = rows.select("text", "shard").mapInArrow(marked, "shard int, phrases array<bigint>").select(
         "shard", F.explode("phrases").alias("phrase")
-    )
-    twice = phrases.groupBy("phrase").count().filter("count > 1").select("phrase")
-    recurring = phrases.join(twice, "phrase").select("shard", "phrase").distinct()
+    ).groupBy("phrase", "shard").count()
+    everywhere = F.sum("count").over(Window.partitionBy("phrase"))
+    recurring = by_shard.withColumn("n", everywhere).filter("n > 1").select("shard", "phrase")
 
     def searched(texts: pa.Table, known: pa.Table) -> pa.Table:
-        texts = texts.sort_by("id")
-        ids = texts["id"].to_pylist()
-        found = [read_words(t.as_py(), window) for t in texts["text"]]
+        texts = texts.sort_by([("id", "ascending"), ("row", "ascending")])
+        contents = [t or b"" for t in texts["text"].to_pylist()]
+        firsts: dict[bytes, int] = {}
+        copies = [firsts.setdefault(t, i) != i for i, t in enumerate(contents)]
+        found = [Words(t.split(), *[none] * 3) if again else read_words(t, window) for t, again in zip(contents, copies)]
         phrases = automaton(found, known["phrase"].to_numpy().view(np.uint64))
-        none = np.zeros(0, dtype=np.int64)
-        starts = [located(d, phrases, window) if phrases else none for d in found]
-        # Later rows of one id continue the numbering of its words.
-        bases = []
-        for i, doc in enumerate(found):
-            bases.append(bases[-1] + len(found[i - 1].words) if i and ids[i] == ids[i - 1] else 0)
-        keys = [np.concatenate([none.view(np.uint64), *(rolling(d.hashes, window, b)[s] for d, s in zip(found, starts))]) for b in (FIRST, SECOND)]
+        starts = [none if again or not phrases else located(d, phrases, window) for d, again in zip(found, copies)]
+        keys = [
+            np.concatenate([none.view(np.uint64), *(rolling(d.hashes, window, base)[at] for d, at in zip(found, starts) if len(at))])
+            for base in (FIRST, SECOND)
+        ]
         order = np.lexsort(keys[::-1])
         again = np.zeros(len(order), dtype=bool)
         again[order[1:]] = (keys[0][order[1:]] == keys[0][order[:-1]]) & (keys[1][order[1:]] == keys[1][order[:-1]])
-        ends = np.cumsum([0, *map(len, starts)])
-        columns: dict[str, list] = {n: [] for n in ("n_words", "sha", "text", "base", "gone", "a", "b", "start")}
-        for doc, at, base, lo, hi in zip(found, starts, bases, ends, ends[1:]):
+        columns: dict[str, list] = {field.name: [] for field in searched_schema(pa.int64())}
+        del columns["id"], columns["row"]
+        lo = 0
+        for doc, at, copy in zip(found, starts, copies):
+            hi = lo + len(at)
             new = ~again[lo:hi]
-            joined = b" ".join(doc.words)
+            # Every window of a copy starts earlier too.
+            gone = np.arange(max(0, len(doc.words) - window + 1)) if copy else at[~new]
+            n, sha, kept = _without(doc.words, gone, window)
+            waits = bool(new.any()) and n < len(doc.words)
+            # Windows new to the shard are still compared with other shards'.
             values = (
-                len(doc.words), hashlib.sha256(joined).hexdigest(), joined if len(at) else None, base, at[~new],
-                keys[0][lo:hi][new].view(np.int64), keys[1][lo:hi][new].view(np.int64), at[new] + base,
+                len(doc.words), n, sha, None if waits else kept, b" ".join(doc.words) if waits else None, gone if waits else none,
+                keys[0][lo:hi][new].view(np.int64), keys[1][lo:hi][new].view(np.int64), at[new],
             )
             for column, value in zip(columns.values(), values):
                 column.append(value)
-        return pa.Table.from_arrays([texts["id"], *map(pa.array, columns.values())], ["id", *columns]).cast(found_schema(texts.schema.field("id").type))
+            lo = hi
+        schema = searched_schema(texts.schema.field("id").type)
+        return pa.Table.from_arrays([texts["id"], texts["row"], *map(pa.array, columns.values())], schema.names).cast(schema)
 
-    def found_schema(id_type: pa.DataType) -> pa.Schema:
-        longs = pa.list_(pa.int64())
-        kinds = [id_type, pa.int64(), pa.string(), pa.binary(), pa.int64(), longs, longs, longs, longs]
-        return pa.schema(list(zip(("id", "n_words", "sha", "text", "base", "gone", "a", "b", "start"), kinds)))
+    none = np.zeros(0, dtype=np.int64)
 
-    longs = ", ".join(f"{n} array<bigint>" for n in ("gone", "a", "b", "start"))
+    def searched_schema(id_type: pa.DataType) -> pa.Schema:
+        kinds = {"id": id_type, "row": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string(), "kept": pa.binary(), "text": pa.binary()}
+        return pa.schema([*kinds.items(), *((n, pa.list_(pa.int64())) for n in ("gone", "a", "b", "start"))])
+
+    result = f"id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, kept binary"
     found = staged(
         rows.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
-            searched, f"id {kind}, n_words bigint, sha string, text binary, base bigint, {longs}"
+            searched,
+            result.replace(",", ", row bigint,", 1) + ", text binary, gone array<bigint>, a array<bigint>, b array<bigint>, start array<bigint>",
         ), "passages", compression="zstd",
     )
-    windows = found.select("id", F.inline(F.arrays_zip("a", "b", "start")))
-    earlier_first = Window.partitionBy("a", "b").orderBy(F.asc_nulls_last("id"), "start")
+    windows = found.select("id", "row", F.inline(F.arrays_zip("a", "b", "start")))
+    earlier_first = Window.partitionBy("a", "b").orderBy(F.asc_nulls_last("id"), "row", "start")
     later = windows.withColumn("place", F.row_number().over(earlier_first)).filter("place > 1")
-    later = later.groupBy(F.col("id").alias("of")).agg(F.collect_list("start").alias("later"))
+    later = later.groupBy("row").agg(F.collect_list("start").alias("later"))
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, counts, shas = [], [], []
-            for text, base, gone, later in zip(*(batch.column(i) for i in range(1, 5))):
-                words = text.as_py().split()
-                starts = np.array(later.as_py() or [], dtype=np.int64) - base.as_py()
-                # Starts of other rows of the same id aren't this row's.
-                starts = starts[(starts >= 0) & (starts <= len(words) - window)]
-                left = _kept(words, np.concatenate([starts, np.array(gone.as_py(), dtype=np.int64)]), window)
-                counts.append(len(words) - len(left))
-                joined = b" ".join(left)
-                kept.append(joined if counts[-1] else None)
-                shas.append(hashlib.sha256(joined).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(5), pa.array(counts, pa.int64()), pa.array(shas, pa.string()), pa.array(kept, pa.binary())],
-                ["id", "n_words", "n_removed", "kept_sha256", "kept"],
-            )
-
-    touched = found.filter("text is not null").join(later, F.col("id").eqNullSafe(F.col("of")), "left")
-    changed = touched.select("id", "text", "base", "gone", "later", "n_words").mapInArrow(
-        removed, f"id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, kept binary"
-    )
-    same = found.filter("text is null").select(
-        "id", "n_words", F.lit(0).cast("long").alias("n_removed"), F.col("sha").alias("kept_sha256"), F.lit(None).cast("binary").alias("kept")
-    )
-    return same.unionByName(changed).withColumn("kept", F.col("kept").cast("string")).withColumnRenamed("id", id_col)
+            ids, n_words, *lists = batch.columns
+            done = [
+                _without(text.as_py().split(), np.array([*gone.as_py(), *(later.as_py() or [])], dtype=np.int64), window)
+                for text, gone, later in zip(*lists)
+            ]
+            columns = [pa.array([d[i] for d in done], k) for i, k in enumerate((pa.int64(), pa.string(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([ids, n_words, *columns], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
+
+    waiting = found.filter("text is not null").join(later, "row", "left")
+    changed = waiting.select("id", "n_words", "text", "gone", "later").mapInArrow(removed, result)
+    return found.filter("text is null").select(*changed.columns).unionByName(changed).withColumn(
+        "kept", F.col("kept").cast("string")
+    ).withColumnRenamed("id", id_col)
