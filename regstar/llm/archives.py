@@ -194,4 +194,4 @@ def convert(records: DataFrame, prefer: Column | None = None, min_revisit_bytes:
 
 def write_warc(records: DataFrame, path: str) -> None:
     """Write converted records as gzipped WARC archives, one for each partition."""
-    records.write.text(path, compression="gzip")
+    records.write.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip")
