@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from regstar.llm.hashing import FIRST, SECOND, marks, rolling
 from regstar.llm.staging import staged
+from regstar.operators.joins import lookup_join
 
 WINDOW = 20
 # Words of the phrases that automata look for.  Every window holds one whose
@@ -42,30 +43,40 @@ def read_words(text: bytes | None, window: int) -> Words:
     return Words(words, hashes, phrases, marks(phrases, window - PHRASE + 1))
 
 
-def automaton(docs: list[Words], known: np.ndarray) -> ahocorasick.Automaton | None:
-    """An automaton of all marked phrases in ``docs`` whose hashes are ``known``."""
-    found, wanted = ahocorasick.Automaton(), set(known.tolist())
+def automaton(docs: list[Words], known: dict[int, bool]) -> ahocorasick.Automaton | None:
+    """An automaton of the marked phrases in ``docs`` whose hashes are ``known``.
+
+    A match gives the phrase's length and what ``known`` says of it.
+    """
+    found = ahocorasick.Automaton()
     for doc in docs:
-        for i in (i for i, h in zip(doc.marked.tolist(), doc.phrases[doc.marked].tolist()) if h in wanted):
-            phrase = b" ".join([b"", *doc.words[i : i + PHRASE], b""]).decode("latin-1")
-            found.add_word(phrase, len(phrase))
+        for i, phrase in zip(doc.marked.tolist(), doc.phrases[doc.marked].tolist()):
+            if phrase in known:
+                words = b" ".join([b"", *doc.words[i : i + PHRASE], b""]).decode("latin-1")
+                found.add_word(words, (len(words), known[phrase]))
     if not len(found):
         return None
     found.make_automaton()
     return found
 
 
-def located(doc: Words, known: ahocorasick.Automaton, window: int) -> np.ndarray:
-    """Starts of the windows that hold a phrase of the automaton."""
+def located(doc: Words, known: ahocorasick.Automaton, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the windows that hold a phrase of the automaton, and for each
+    whether ``known`` was true for such a phrase."""
     text = b" ".join([b"", *doc.words, b""]).decode("latin-1")
-    hits = np.array([end - length + 1 for end, length in known.iter(text)], dtype=np.int64)
+    hits = np.array([(end - length + 1, far) for end, (length, far) in known.iter(text)], dtype=np.int64).reshape(-1, 2)
     # A phrase's first character is the space before its first word.
     spaces = np.cumsum([0, *(len(w) + 1 for w in doc.words)])
-    at = np.searchsorted(spaces, hits)
-    edges = np.zeros(len(doc.words) + 2, dtype=np.int64)
-    np.add.at(edges, np.maximum(0, at - (window - PHRASE)), 1)
-    np.add.at(edges, at + 1, -1)
-    return np.flatnonzero(np.cumsum(edges)[: max(0, len(doc.words) - window + 1)] > 0)
+    at = np.searchsorted(spaces, hits[:, 0])
+
+    def around(at: np.ndarray) -> np.ndarray:
+        edges = np.zeros(len(doc.words) + 2, dtype=np.int64)
+        np.add.at(edges, np.maximum(0, at - (window - PHRASE)), 1)
+        np.add.at(edges, at + 1, -1)
+        return np.cumsum(edges)[: max(0, len(doc.words) - window + 1)] > 0
+
+    starts = np.flatnonzero(around(at))
+    return starts, around(at[hits[:, 1] == 1])[starts]
 
 
 def _without(words: list[bytes], starts: np.ndarray, window: int) -> tuple[int, str, bytes | None]:
@@ -91,7 +102,7 @@ def _dealt(rows: DataFrame) -> DataFrame:
     total = sizes.agg(F.sum("size")).first()[0] or 0
     large = sizes.filter(F.col("size") > SHARD_BYTES // 2).select("sentence", F.ceil(F.col("size") / (SHARD_BYTES // 2)).alias("pieces"))
     piece = F.pmod(F.xxhash64("id", "row"), F.coalesce("pieces", F.lit(1)))
-    return rows.join(large, "sentence", "left").select(
+    return lookup_join(rows, staged(large, "large-shards"), "sentence", "left").select(
         "id", "row", "text", F.pmod(F.xxhash64("sentence", piece), F.lit(1 + total // SHARD_BYTES)).cast("int").alias("shard")
     )
 
@@ -109,9 +120,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Phrases that occur twice anywhere mark what may recur.  Documents are dealt
     over shards, each with an automaton of the marked phrases its texts can
     hold; it runs over every text of the shard.  Only windows around a match are
-    compared, by two 64-bit hashes: first within the shard, then one row per
-    shard and window across all, so a passage in very many documents is small
-    by the time it meets in one place.
+    compared, by two 64-bit hashes: first within the shard, then, if a phrase
+    also occurs elsewhere, one row per shard and window across all.  So a passage
+    in very many documents is small by the time it meets in one place.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -131,8 +142,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_shard = rows.select("text", "shard").mapInArrow(marked, "shard int, phrases array<bigint>").select(
         "shard", F.explode("phrases").alias("phrase")
     ).groupBy("phrase", "shard").count()
-    everywhere = F.sum("count").over(Window.partitionBy("phrase"))
-    recurring = by_shard.withColumn("n", everywhere).filter("n > 1").select("shard", "phrase")
+    everywhere = Window.partitionBy("phrase")
+    recurring = by_shard.withColumns({
+        "n": F.sum("count").over(everywhere), "elsewhere": F.count("*").over(everywhere) > 1
+    }).filter("n > 1").select("shard", "phrase", "elsewhere")
 
     def searched(texts: pa.Table, known: pa.Table) -> pa.Table:
         texts = texts.sort_by([("id", "ascending"), ("row", "ascending")])
@@ -140,8 +153,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         firsts: dict[bytes, int] = {}
         copies = [firsts.setdefault(t, i) != i for i, t in enumerate(contents)]
         found = [Words(t.split(), *[none] * 3) if again else read_words(t, window) for t, again in zip(contents, copies)]
-        phrases = automaton(found, known["phrase"].to_numpy().view(np.uint64))
-        starts = [none if again or not phrases else located(d, phrases, window) for d, again in zip(found, copies)]
+        phrases = automaton(found, dict(zip(known["phrase"].to_numpy().view(np.uint64).tolist(), known["elsewhere"].to_pylist())))
+        places = [(none, none == 0) if again or not phrases else located(d, phrases, window) for d, again in zip(found, copies)]
+        starts = [at for at, _ in places]
         keys = [
             np.concatenate([none.view(np.uint64), *(rolling(d.hashes, window, base)[at] for d, at in zip(found, starts) if len(at))])
             for base in (FIRST, SECOND)
@@ -152,14 +166,16 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         columns: dict[str, list] = {field.name: [] for field in searched_schema(pa.int64())}
         del columns["id"], columns["row"]
         lo = 0
-        for doc, at, copy in zip(found, starts, copies):
+        for doc, (at, elsewhere), copy in zip(found, places, copies):
             hi = lo + len(at)
-            new = ~again[lo:hi]
+            # Windows new to the shard are compared with other shards' where these
+            # know such a phrase.
+            seen = again[lo:hi]
+            new = ~seen & elsewhere
             # Every window of a copy starts earlier too.
-            gone = np.arange(max(0, len(doc.words) - window + 1)) if copy else at[~new]
+            gone = np.arange(max(0, len(doc.words) - window + 1)) if copy else at[seen]
             n, sha, kept = _without(doc.words, gone, window)
             waits = bool(new.any()) and n < len(doc.words)
-            # Windows new to the shard are still compared with other shards'.
             values = (
                 len(doc.words), n, sha, None if waits else kept, b" ".join(doc.words) if waits else None, gone if waits else none,
                 keys[0][lo:hi][new].view(np.int64), keys[1][lo:hi][new].view(np.int64), at[new],
