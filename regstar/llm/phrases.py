@@ -23,7 +23,7 @@ WINDOW = 20
 # hash is its smallest, so repeated windows share a repeated phrase.
 PHRASE = 8
 # Bytes of text that share one automaton.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 
 
 class Words(NamedTuple):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar.llm import language, packing, phrases, simhash, topk
+from regstar.llm import language, packing, phrases, pieces, simhash, topk
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
@@ -54,3 +54,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document earlier documents already hold, in runs of 20 words."""
     return phrases.without_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether these give its text back."""
+    docs, model = read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model")
+    whole = docs.select("doc_id", "text")
+    found = pieces.decoded(pieces.encode(whole, model, keep_text=True), model)
+    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
