@@ -21,9 +21,7 @@ MIN_LIKENESS = 0.02
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts that resemble no learned language."""
-    found = language.predict_languages(docs, language.prototypes(docs))
-    rejected = found.filter((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < MIN_LIKENESS))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return language.in_learned_language(docs, language.prototypes(docs), MIN_LIKENESS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +34,10 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Documents without such a passage keep their text as it is.
     """
-    cut = phrases.without_repeats(docs).filter(F.col("kept").isNotNull()).select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    return docs.join(cut, "doc_id", "left").filter(F.col("kept").isNull() | (F.col("kept") != "")).withColumns(
-        {"text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept").cast("long"))}
+    found = phrases.without_repeats(docs, whole=True).filter("n_removed = 0 or kept <> ''")
+    length = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("kept").cast("long"))
+    return docs.drop("text").join(found.select("doc_id", "n_removed", "kept"), "doc_id").withColumns(
+        {"text": F.col("kept"), "n_chars": length}
     ).select(docs.columns)
 
 

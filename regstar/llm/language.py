@@ -120,6 +120,20 @@ def predict_languages(
     return rows.mapInArrow(guessed, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def in_learned_language(docs: DataFrame, learned: dict[str, np.ndarray], least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has letters and a cosine of ``least`` or
+    more with some learned language.  Texts don't leave their partition."""
+    matrix = np.array(list(learned.values()), dtype=np.float64)
+    place = docs.columns.index(text_col)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = (profile(text.as_py()) if len(matrix) else None for text in batch.column(place))
+            yield batch.filter(pa.array([f is not None and bool((matrix @ f).max() >= least) for f in found], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of all ids, kept from learning to measure accuracy on."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2

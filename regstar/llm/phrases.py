@@ -107,14 +107,17 @@ def _dealt(rows: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, whole: bool = False
+) -> DataFrame:
     """Find the words that earlier text already holds in a passage of ``window``.
 
     A word goes if it lies in ``window`` consecutive words whose sequence also
     starts earlier: in a document of smaller id, or further up in the same one.
     Windows are judged on the input.  Returns ``id_col, n_words, n_removed,
     kept_sha256`` (of the kept words joined by one space) and ``kept``: those
-    words, or null where nothing was removed.  A null text has no words.  Rows
+    words, or null (with ``whole``, the text as it came) where nothing was
+    removed.  A null text has no words.  Rows
     that share an id follow each other in some order; rows without one come last.
 
     Phrases that occur twice anywhere mark what may recur.  Documents are dealt
@@ -149,7 +152,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def searched(texts: pa.Table, known: pa.Table) -> pa.Table:
         texts = texts.sort_by([("id", "ascending"), ("row", "ascending")])
-        contents = [t or b"" for t in texts["text"].to_pylist()]
+        given = texts["text"].to_pylist()
+        contents = [t or b"" for t in given]
         firsts: dict[bytes, int] = {}
         copies = [firsts.setdefault(t, i) != i for i, t in enumerate(contents)]
         found = [Words(t.split(), *[none] * 3) if again else read_words(t, window) for t, again in zip(contents, copies)]
@@ -166,7 +170,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         columns: dict[str, list] = {field.name: [] for field in searched_schema(pa.int64())}
         del columns["id"], columns["row"]
         lo = 0
-        for doc, (at, elsewhere), copy in zip(found, places, copies):
+        for text, doc, (at, elsewhere), copy in zip(given, found, places, copies):
             hi = lo + len(at)
             # Windows new to the shard are compared with other shards' where these
             # know such a phrase.
@@ -176,8 +180,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             gone = np.arange(max(0, len(doc.words) - window + 1)) if copy else at[seen]
             n, sha, kept = _without(doc.words, gone, window)
             waits = bool(new.any()) and n < len(doc.words)
+            kept = text if whole and not n else kept
             values = (
-                len(doc.words), n, sha, None if waits else kept, b" ".join(doc.words) if waits else None, gone if waits else none,
+                len(doc.words), n, sha, None if waits else kept, text if waits else None, gone if waits else none,
                 keys[0][lo:hi][new].view(np.int64), keys[1][lo:hi][new].view(np.int64), at[new],
             )
             for column, value in zip(columns.values(), values):
@@ -211,6 +216,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 _without(text.as_py().split(), np.array([*gone.as_py(), *(later.as_py() or [])], dtype=np.int64), window)
                 for text, gone, later in zip(*lists)
             ]
+            if whole:
+                done = [(n, sha, kept if n else text.as_py()) for (n, sha, kept), text in zip(done, lists[0])]
             columns = [pa.array([d[i] for d in done], k) for i, k in enumerate((pa.int64(), pa.string(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([ids, n_words, *columns], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from regstar.llm.components import connected_components
 from regstar.llm.staging import staged
+from regstar.operators.joins import lookup_join
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -132,4 +133,5 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Rows without an id can't be named by a group and stay.
     """
     groups = near_duplicates(docs, id_col, text_col)
-    return docs.join(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti")
+    others = staged(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), "near-duplicates")
+    return lookup_join(docs, others, id_col, "left_anti")
