@@ -193,7 +193,7 @@ def register_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.register_line_rejects(_register_lines(spark, data_dir))
 
 
-def load_register_seed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def load_register_seed(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
     return I.load_register_seed(_register_lines(spark, data_dir), strict)
 
 

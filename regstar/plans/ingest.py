@@ -106,12 +106,12 @@ class HeaderMismatch(ValueError):
     """A register file's header differs from the declared seed columns."""
 
 
-def load_register_seed(lines: DataFrame, strict: bool = False) -> DataFrame:
+def load_register_seed(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Seed rows: 17 text columns, empty cells NULL, from files whose header
     matches the declared columns.
 
-    With ``strict`` the load raises :class:`HeaderMismatch` naming every
-    failing file; otherwise those files give no rows.  The check is a
+    The load raises :class:`HeaderMismatch` naming every failing file; without
+    ``strict`` those files give no rows, and :func:`seed_header_check` lists them.  The check is a
     one-row-per-file aggregate, so only file names reach the driver.
     """
     check = seed_header_check(lines)
@@ -215,6 +215,8 @@ def write_notice_snapshots(valid: DataFrame, path: str) -> None:
         out.sortWithinPartitions("file_name", "line_no").drop("file_name", "line_no")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot").option("header", True).option("escape", '"')
+        # Cells keep their text, spaces at either end included.
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -15,10 +15,11 @@ from regstar.functions.text import is_missing, strip_ws
 from regstar.plans.notices import activity_columns
 from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS
 
+# Patterns end in \z, since $ would also accept a final line break.
 # Valid VAT number: 'EE' and nine ASCII digits, case-sensitive.
-VAT_PATTERN = r"^EE[0-9]{9}$"
+VAT_PATTERN = r"^EE[0-9]{9}\z"
 # Valid registry code: exactly eight ASCII digits.
-CODE_PATTERN = r"^[0-9]{8}$"
+CODE_PATTERN = r"^[0-9]{8}\z"
 
 # Declared text limits of the star schema: (table, column) -> characters.
 TEXT_LIMITS = {

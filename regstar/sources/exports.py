@@ -12,8 +12,9 @@ import unicodedata
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from regstar.functions.csvline import cp1257_table
+from regstar.functions.csvline import cp1257_table, field_count
 from regstar.operators.joins import lookup_join
 from regstar.session import read_table
 
@@ -98,14 +99,21 @@ def read_notice_csv(spark: SparkSession, path: str, encoding: str = "windows-125
     ``windows-1257`` files are read as ISO-8859-1 (one character per byte,
     which keeps ``;`` and ``"`` exact) and every cell is then remapped with
     the windows-1257 table; other encodings are passed to the reader.
+
+    Records with more fields than the header are left out, also where the last
+    ones are empty.  Empty cells are null.
     """
     single_byte = encoding.lower() in ("windows-1257", "cp1257")
-    df = (
+    reader = (
         spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
         .option("encoding", "ISO-8859-1" if single_byte else encoding)
         .option("inferSchema", False).option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    header = reader.csv(path).columns
+    # The reader keeps the line of each record with more or fewer fields than the header.
+    fields = StructType([StructField(c, StringType()) for c in [*header, "_line"]])
+    df = reader.schema(fields).option("columnNameOfCorruptRecord", "_line").csv(path)
+    df = df.where(F.col("_line").isNull() | (field_count("_line") < len(header))).drop("_line")
     if single_byte:
         src, dst = cp1257_table()
         headers = [c.encode("latin-1").decode("cp1257", errors="replace") for c in df.columns]
