@@ -10,10 +10,13 @@ FIRST, SECOND, MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4E
 
 def rolling(values: np.ndarray, width: int, base: np.uint64 = FIRST) -> np.ndarray:
     """A hash of every run of ``width`` values, equal for equal runs."""
-    n = max(0, len(values) - width + 1)
-    total = np.zeros(n, dtype=np.uint64)
-    for i in range(width):
-        total = total * base + values[i : i + n]
+    if len(values) < width:
+        return np.zeros(0, dtype=np.uint64)
+    # Differences of running sums, scaled back to their start, modulo 2 ** 64.
+    up, down = np.full(len(values), base), np.full(len(values), np.uint64(pow(int(base), -1, 1 << 64)))
+    up[0] = down[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(up))])
+    total = (sums[width:] - sums[:-width]) * np.cumprod(down)[: len(values) - width + 1]
     total = (total ^ (total >> np.uint64(32))) * MIX
     return total ^ (total >> np.uint64(29))
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from regstar.llm.hashing import FIRST, SECOND, marks, rolling
+from regstar.llm.shards import dealt
 from regstar.llm.staging import staged
-from regstar.operators.joins import lookup_join
 
 WINDOW = 20
 # Words of the phrases that automata look for.  Every window holds one whose
@@ -90,23 +90,6 @@ def _without(words: list[bytes], starts: np.ndarray, window: int) -> tuple[int,
     return n, hashlib.sha256(left).hexdigest(), left if n else None
 
 
-def _dealt(rows: DataFrame) -> DataFrame:
-    """Add ``shard``: texts that share a sentence mostly share a shard.
-
-    A text goes by the smallest hash of its sentences.  Where more text than a
-    shard should hold goes by the same one, it is spread over several shards.
-    """
-    sentences = F.transform(F.array_remove(F.split(F.col("text").cast("string"), "[.]"), ""), lambda s: F.xxhash64(s))
-    rows = rows.withColumn("sentence", F.coalesce(F.array_min(sentences), F.lit(0)))
-    sizes = rows.groupBy("sentence").agg(F.sum(F.octet_length("text")).alias("size"))
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    large = sizes.filter(F.col("size") > SHARD_BYTES // 2).select("sentence", F.ceil(F.col("size") / (SHARD_BYTES // 2)).alias("pieces"))
-    piece = F.pmod(F.xxhash64("id", "row"), F.coalesce("pieces", F.lit(1)))
-    return lookup_join(rows, staged(large, "large-shards"), "sentence", "left").select(
-        "id", "row", "text", F.pmod(F.xxhash64("sentence", piece), F.lit(1 + total // SHARD_BYTES)).cast("int").alias("shard")
-    )
-
-
 def without_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW, whole: bool = False
 ) -> DataFrame:
@@ -129,7 +112,7 @@ def without_repeats(
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    rows = _dealt(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = dealt(rows.withColumn("row", F.monotonically_increasing_id()), SHARD_BYTES)
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar.llm import language, packing, phrases, pieces, simhash, topk
+from regstar.llm import language, packing, phrases, pieces, simhash, suffixes, topk
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
@@ -62,3 +62,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = docs.select("doc_id", "text")
     found = pieces.decoded(pieces.encode(whole, model, keep_text=True), model)
     return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice or more."""
+    return suffixes.without_repeated_strings(read_table(spark, data_dir, "documents")).drop("kept")
