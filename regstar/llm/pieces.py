@@ -19,7 +19,7 @@ UNKNOWN_PENALTY = 10.0
 # A word starts at its space marks; no piece goes on past one.
 WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Encoded words that a Python worker remembers between batches.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Vocabulary(NamedTuple):
@@ -101,13 +101,14 @@ def decode(ids: Iterable[int], known: Vocabulary) -> str:
     return b"".join(known.texts[i] for i in ids).decode("utf-8", "replace").removeprefix(" ")
 
 
-def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", keep_text: bool = False) -> DataFrame:
-    """``id_col, pieces`` and, if kept, ``text``: every text as ids of a SentencePiece vocabulary.
+def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col, pieces, same_text``: every text as ids of a SentencePiece vocabulary.
 
     Segments by piece scores, as a unigram model does, whatever type the file
     declares.  The text isn't normalised; a space is put before it, and a null
     text gives null, an empty one no ids.  Each batch of documents encodes its
-    distinct words once.
+    distinct words once.  ``same_text`` tells whether the ids decode to the text,
+    which they don't where it holds a space mark itself.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -122,11 +123,12 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
                     seen.clear()
                 seen.update(encode_words({w for words in texts for w in words or ()} - seen.keys(), known))
                 ids = [None if t is None else np.array([i for w in t for i in seen[w]], dtype=np.int32) for t in texts]
-                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), part.column(1)]
-                yield pa.RecordBatch.from_arrays(columns[: 2 + keep_text], ["id", "pieces", "text"][: 2 + keep_text])
+                same = [None if x is None else decode(x.tolist(), known) == t.as_py() for x, t in zip(ids, part.column(1))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["id", "pieces", "same_text"]
+                )
 
-    schema = f"id {kind}, pieces array<int>" + ", text string" * keep_text
-    return rows.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(encoded, f"id {kind}, pieces array<int>, same_text boolean").withColumnRenamed("id", id_col)
 
 
 def decoded(rows: DataFrame, model: str, pieces_col: str = "pieces") -> DataFrame:

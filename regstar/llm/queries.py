@@ -59,9 +59,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether these give its text back."""
     docs, model = read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model")
-    whole = docs.select("doc_id", "text")
-    found = pieces.decoded(pieces.encode(whole, model, keep_text=True), model)
-    return found.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("same_text"))
+    return pieces.encode(docs, model).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "same_text")
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from regstar.llm.components import connected_components
 from regstar.llm.staging import staged
 
 MARKS = regex.compile(r"(?:[ \t]?>)*")
@@ -62,11 +61,26 @@ def _latest_before(events: DataFrame) -> DataFrame:
     return near.join(carried, ["key", "range"], "left").select("id", F.coalesce("near.id", "before.id").alias("parent"))
 
 
+def first_of(links: DataFrame) -> DataFrame:
+    """``id, first``: where the answers that start at each ``id, reply_to`` end.
+
+    Every round doubles the steps that a row looks back, with one join from many
+    rows to one each, so it takes as many rounds as the depth has binary digits.
+    """
+    now = staged(links.select("id", F.col("reply_to").alias("first")), "threads")
+    while True:
+        above = now.select(F.col("id").alias("first"), F.col("first").alias("above"))
+        now = staged(now.join(above, "first", "left").select("id", F.coalesce("above", "first").alias("first"), F.col("above").isNotNull().alias("moved")), "threads")
+        if not now.filter("moved").take(1):
+            return now.select("id", "first")
+        now = now.drop("moved")
+
+
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent") -> DataFrame:
     """Link messages to those they quote and order them into conversations.
 
     ``id_col`` holds unique longs and ``sent_col`` numbers that grow with time.
-    Returns ``id_col, conversation_id`` (its smallest message id), ``position``
+    Returns ``id_col, conversation_id`` (its first message), ``position``
     from 0 (a reply follows what it answers), ``reply_to`` and ``text`` without
     quotations.  Rows without an id or a time are left out.
 
@@ -101,11 +115,11 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         answered("asks_pair", "pair").withColumnRenamed("parent", "exact")
         .join(answered("asks_own", "own"), "id", "full").select("id", F.coalesce("exact", "parent").alias("reply_to")), "replies"
     )
-    groups = connected_components(links.filter("reply_to is not null"))
+    firsts = first_of(links.filter("reply_to is not null"))
     in_order = Window.partitionBy("conversation_id").orderBy("sent", "id")
     return (
-        parsed.join(links, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .withColumn("conversation_id", F.coalesce("component", "id"))
+        parsed.join(links, "id", "left").join(firsts, "id", "left")
+        .withColumn("conversation_id", F.coalesce("first", "id"))
         .withColumn("position", F.row_number().over(in_order) - 1)
         .select(F.col("id").alias(id_col), "conversation_id", "position", "reply_to", "text")
     )
