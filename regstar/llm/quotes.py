@@ -66,14 +66,16 @@ def first_of(links: DataFrame) -> DataFrame:
 
     Every round doubles the steps that a row looks back, with one join from many
     rows to one each, so it takes as many rounds as the depth has binary digits.
+    Rows that have arrived sit the next rounds out.
     """
-    now = staged(links.select("id", F.col("reply_to").alias("first")), "threads")
-    while True:
+    now = staged(links.select("id", F.col("reply_to").alias("first"), F.lit(True).alias("moved")), "threads")
+    while now.filter("moved").take(1):
         above = now.select(F.col("id").alias("first"), F.col("first").alias("above"))
-        now = staged(now.join(above, "first", "left").select("id", F.coalesce("above", "first").alias("first"), F.col("above").isNotNull().alias("moved")), "threads")
-        if not now.filter("moved").take(1):
-            return now.select("id", "first")
-        now = now.drop("moved")
+        ahead = now.filter("moved").join(above, "first", "left").select(
+            "id", F.coalesce("above", "first").alias("first"), F.col("above").isNotNull().alias("moved")
+        )
+        now = staged(now.filter("not moved").unionByName(ahead), "threads")
+    return now.select("id", "first")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text", sent_col: str = "sent") -> DataFrame:
