@@ -23,6 +23,7 @@ from regstar.plans import analytics as A
 from regstar.plans import history as H
 from regstar.plans import integrity as S
 from regstar.plans import ingest as I
+from regstar.plans import patterns as P
 from regstar.plans import quality as Q
 from regstar.plans.star import Star
 from regstar.session import run_dir
@@ -331,3 +332,29 @@ def upsert_dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notice_churn_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.notice_churn_by_sector(_star(spark, data_dir).current_exports)
+
+
+# -------------------------------------------------------------- patterns
+def notice_survival(spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_DAY) -> DataFrame:
+    return P.notice_survival(_star(spark, data_dir), as_of)
+
+
+def activity_area_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.activity_area_pairs(_star(spark, data_dir))
+
+
+def company_notice_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.company_notice_timeline(_star(spark, data_dir).current_exports)
+
+
+def county_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.county_churn(_star(spark, data_dir).cleaned_register)
+
+
+def implausible_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return Q.implausible_notice_dates(star.dated_notices, star.dim_companies)
+
+
+def flatten_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.flatten_star(_star(spark, data_dir))

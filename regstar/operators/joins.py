@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have to be broadcast.
+# Largest size that a lookup side may have to be broadcast, in rows and in bytes of text.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def lookup_join(
@@ -15,14 +16,16 @@ def lookup_join(
     on: list[str] | str,
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
+    max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Join ``big`` to a lookup side, broadcasting it only when proven small.
 
-    The lookup side's row count is measured first (an aggregate over a
-    narrow projection).  Within ``max_rows`` it is broadcast, so ``big`` is
-    not shuffled; beyond it, the join falls back to a shuffle join that
-    adaptive execution may still re-plan or split on skew.
+    The lookup side's rows and bytes are measured first, which runs a job.
+    Within both bounds it is broadcast, so ``big`` is not shuffled; beyond
+    them, the join falls back to a shuffle join that adaptive execution may
+    still re-plan or split on skew.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    cells = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in small.columns]
+    size = small.agg(F.count(F.lit(1)).alias("rows"), F.sum(sum(cells, F.lit(0))).alias("bytes")).first()
+    is_small = size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes
+    return big.join(F.broadcast(small) if is_small else small, on, how)

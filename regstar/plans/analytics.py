@@ -1,9 +1,9 @@
 """Business questions and KPIs over the star schema.
 
 Notice counts are heavily skewed: one company can hold a large share of all
-notices.  Queries that need company attributes therefore aggregate the notice
-fact per company (and per group column) first, which collapses a hot company
-to a handful of rows, and only then join to the one-row-per-company tables.
+notices.  Queries therefore aggregate the accepted notices per company (and per
+group column) first, which collapses a hot company to a handful of rows before
+the shuffle, and only then keep known companies and join their attributes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from regstar.functions.dates import month_end_on_or_after, month_end_on_or_before
 from regstar.functions.numbers import ratio_half_up
+from regstar.plans.notices import with_company_version
 from regstar.plans.register import DIM_COMPANY_COLUMNS
 from regstar.plans.star import Star
 
@@ -41,21 +42,19 @@ def _duration() -> Column:
 # ---------------------------------------------------------------- counts
 def multi_sector_companies(star: Star) -> DataFrame:
     """Companies holding more than one notice and more than one activity member."""
-    per_code = star.fact_mtr.groupBy("registry_code").agg(
-        F.count_distinct("dim_activity_id").alias("members"),
-        F.count_distinct("mtr_registry_code").alias("notices"),
+    per_code = star.notice_candidates.groupBy("registry_code").agg(
+        F.count_distinct("dim_activity_id").alias("members"), F.count(F.lit(1)).alias("notices")
     )
-    hits = per_code.where((F.col("members") > 1) & (F.col("notices") > 1))
+    hits = star.of_known_companies(per_code.where((F.col("members") > 1) & (F.col("notices") > 1)))
     return hits.agg(F.count(F.lit(1)).alias("company_count"))
 
 
 def multi_area_companies(star: Star) -> DataFrame:
     """As :func:`multi_sector_companies`, counting distinct activity areas."""
-    per_code = star.fact_mtr_wide.groupBy("registry_code").agg(
-        F.count_distinct("activity_area").alias("areas"),
-        F.count_distinct("mtr_registry_code").alias("notices"),
+    per_code = star.notice_candidates.groupBy("registry_code").agg(
+        F.count_distinct("activity_area").alias("areas"), F.count(F.lit(1)).alias("notices")
     )
-    hits = per_code.where((F.col("areas") > 1) & (F.col("notices") > 1))
+    hits = star.of_known_companies(per_code.where((F.col("areas") > 1) & (F.col("notices") > 1)))
     return hits.agg(F.count(F.lit(1)).alias("company_count"))
 
 
@@ -63,9 +62,10 @@ def same_year_registration(star: Star) -> DataFrame:
     """Companies with a notice starting in their first-registration year.
 
     The notice is joined to the company version its ``dim_companies_id``
-    names.  Notices are first reduced to distinct (code, version, year).
+    names.  Notices are first reduced to the distinct start days of each company.
     """
-    keys = star.fact_mtr.where(F.col("valid_from").isNotNull()).select(
+    starts = star.dated_notices.where(F.col("valid_from").isNotNull()).select("registry_code", "valid_from").distinct()
+    keys = with_company_version(starts, star.dim_companies).select(
         "registry_code", "dim_companies_id", F.year("valid_from").alias("start_year")
     ).distinct()
     versions = star.dim_companies.select(
@@ -78,8 +78,8 @@ def same_year_registration(star: Star) -> DataFrame:
 def terminated_companies(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
     """Companies with at least one notice expired before ``as_of``."""
     day = _as_of(as_of)
-    hits = star.fact_mtr.where(_expired(day))
-    return hits.agg(F.count_distinct("registry_code").alias("terminated_company_count"))
+    hits = star.of_known_companies(star.dated_notices.where(_expired(day)).select("registry_code").distinct())
+    return hits.agg(F.count(F.lit(1)).alias("terminated_company_count"))
 
 
 def avg_notice_duration(star: Star) -> DataFrame:
@@ -92,7 +92,9 @@ def avg_notice_duration(star: Star) -> DataFrame:
 def _latest_end(star: Star) -> DataFrame:
     open_end = F.lit(dt.date(9999, 12, 31))
     end = F.when(F.col("end_kind") == "open", open_end).when(F.col("end_kind") == "dated", F.col("valid_to"))
-    return star.fact_mtr.groupBy("registry_code").agg(F.max(end).alias("latest_end"))
+    return star.of_known_companies(
+        star.dated_notices.groupBy("registry_code").agg(F.max(end).alias("latest_end"))
+    )
 
 
 def all_expired_share(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
@@ -108,7 +110,9 @@ def all_expired_share(star: Star, as_of: dt.date | str | None = None) -> DataFra
 def expired_share(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
     """KPI: percentage of companies with a notice holding an expired notice."""
     day = _as_of(as_of)
-    per_code = star.fact_mtr.groupBy("registry_code").agg(F.max(_expired(day)).alias("any_expired"))
+    per_code = star.of_known_companies(
+        star.dated_notices.groupBy("registry_code").agg(F.max(_expired(day)).alias("any_expired"))
+    )
     agg = per_code.agg(
         F.count_if(F.col("any_expired")).alias("expired"), F.count(F.lit(1)).alias("companies")
     )
@@ -121,7 +125,9 @@ def notices_per_company(star: Star) -> DataFrame:
     Notice numbers are the fact's key, so a row count equals the distinct
     count and combines map-side even for the hottest company.
     """
-    return star.fact_mtr.groupBy("registry_code").agg(F.count(F.lit(1)).alias("notice_count"))
+    return star.of_known_companies(
+        star.dated_notices.groupBy("registry_code").agg(F.count(F.lit(1)).alias("notice_count"))
+    )
 
 
 def notice_count_histogram(star: Star) -> DataFrame:
@@ -148,19 +154,20 @@ def top_notice_holders(star: Star, n: int = 10) -> DataFrame:
 # --------------------------------------------------------------- trends
 def sector_trends(star: Star) -> DataFrame:
     """Notices and distinct companies per activity area and start year."""
-    return star.fact_mtr_wide.groupBy("activity_area", F.year("valid_from").alias("start_year")).agg(
-        F.count(F.lit(1)).alias("notice_count"), F.count_distinct("registry_code").alias("company_count")
+    per = _per_company(star, star.notice_candidates, "activity_area", F.year("valid_from").alias("start_year"))
+    return per.groupBy("activity_area", "start_year").agg(
+        F.sum("n").alias("notice_count"), F.count(F.lit(1)).alias("company_count")
     )
 
 
-def _per_company(star: Star, *group: Column | str) -> DataFrame:
-    """Notice counts per (registry_code, *group): the skew-free join input."""
-    return star.fact_mtr_wide.groupBy("registry_code", *group).agg(F.count(F.lit(1)).alias("n"))
+def _per_company(star: Star, notices: DataFrame, *group: Column | str) -> DataFrame:
+    """Notice counts per (registry_code, *group) of known companies."""
+    return star.of_known_companies(notices.groupBy("registry_code", *group).agg(F.count(F.lit(1)).alias("n")))
 
 
 def regional_activity(star: Star) -> DataFrame:
     """Notices and distinct companies per county and activity area."""
-    per = _per_company(star, "activity_area").join(star.counties, "registry_code", "left")
+    per = _per_company(star, star.notice_candidates, "activity_area").join(star.counties, "registry_code", "left")
     return per.groupBy("county", "activity_area").agg(
         F.sum("n").alias("notice_count"), F.count(F.lit(1)).alias("company_count")
     )
@@ -168,7 +175,8 @@ def regional_activity(star: Star) -> DataFrame:
 
 def regional_trends(star: Star) -> DataFrame:
     """Notices and distinct companies per county and notice start year."""
-    per = _per_company(star, F.year("valid_from").alias("start_year")).join(star.counties, "registry_code", "left")
+    years = _per_company(star, star.dated_notices, F.year("valid_from").alias("start_year"))
+    per = years.join(star.counties, "registry_code", "left")
     return per.groupBy("county", "start_year").agg(
         F.sum("n").alias("notice_count"), F.count(F.lit(1)).alias("company_count")
     )
@@ -189,17 +197,17 @@ def top_sectors_by_county(star: Star, n: int = 3) -> DataFrame:
 def activity_profile(star: Star, as_of: dt.date | str | None = None) -> DataFrame:
     """Per company: notices, areas, first start and notices expired on ``as_of``."""
     day = _as_of(as_of)
-    return star.fact_mtr_wide.groupBy("registry_code").agg(
+    return star.of_known_companies(star.notice_candidates.groupBy("registry_code").agg(
         F.count(F.lit(1)).alias("notice_count"),
         F.count_distinct("activity_area").alias("sector_count"),
         F.min("valid_from").alias("first_start"),
         F.count_if(_expired(day)).alias("expired_count"),
-    )
+    ))
 
 
 def approx_distinct_companies_by_sector(star: Star, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct companies per activity area."""
-    return star.fact_mtr_wide.groupBy("activity_area").agg(
+    return _per_company(star, star.notice_candidates, "activity_area").groupBy("activity_area").agg(
         F.approx_count_distinct("registry_code", rsd).alias("approx_company_count")
     )
 
@@ -235,12 +243,12 @@ def notice_duration_by_sector(star: Star) -> DataFrame:
 def upcoming_expiries(star: Star, as_of: dt.date | str | None = None, horizon_days: int = 90) -> DataFrame:
     """Companies with dated notices ending in ``[as_of, as_of + horizon)``."""
     day = _as_of(as_of)
-    soon = star.fact_mtr.where(
+    soon = star.dated_notices.where(
         (F.col("end_kind") == "dated") & (F.col("valid_to") >= day) & (F.col("valid_to") < F.date_add(day, horizon_days))
     )
-    return soon.groupBy("registry_code").agg(
+    return star.of_known_companies(soon.groupBy("registry_code").agg(
         F.count(F.lit(1)).alias("expiring_count"), F.min("valid_to").alias("first_expiry")
-    )
+    ))
 
 
 def active_notices_monthly(
@@ -300,7 +308,7 @@ def companies_by_county(star: Star) -> DataFrame:
 
 def companies_without_notices(star: Star, status_code: str = "R") -> DataFrame:
     """Registered companies holding no notice, per county."""
-    holders = star.fact_mtr.select("registry_code").distinct()
+    holders = star.of_known_companies(star.dated_notices.select("registry_code").distinct())
     idle = _company_states(star).where(F.col("status_code") == status_code).join(holders, "registry_code", "left_anti")
     return idle.groupBy("county").agg(F.count(F.lit(1)).alias("company_count"))
 
@@ -327,7 +335,7 @@ def registrations_by_year(star: Star) -> DataFrame:
 
 def first_notice_lag(star: Star) -> DataFrame:
     """Days from first registration to the start of the first notice."""
-    first_start = star.fact_mtr.where(F.col("valid_from").isNotNull()).groupBy("registry_code").agg(
+    first_start = star.dated_notices.where(F.col("valid_from").isNotNull()).groupBy("registry_code").agg(
         F.min("valid_from").alias("first_start")
     )
     first_version = star.dim_companies.groupBy("registry_code").agg(
@@ -345,9 +353,9 @@ def inactive_companies_with_notices(
 ) -> DataFrame:
     """Companies in liquidation, bankruptcy or deleted that hold notices in force."""
     day = _as_of(as_of)
-    live = star.fact_mtr.where(_in_force(day)).groupBy("registry_code").agg(
+    live = star.of_known_companies(star.dated_notices.where(_in_force(day)).groupBy("registry_code").agg(
         F.count(F.lit(1)).alias("in_force_count")
-    )
+    ))
     inactive = star.fact_companies_wide.where(F.col("status_code").isin(*statuses)).select("registry_code", "status_code")
     return inactive.join(live, "registry_code").select("registry_code", "status_code", "in_force_count")
 
@@ -358,3 +366,16 @@ def companies_as_of(star: Star, as_of: dt.datetime | str) -> DataFrame:
     d = star.dim_companies
     live = (d.valid_from <= at) & (d.valid_to.isNull() | (at < d.valid_to))
     return d.where(live).select(*DIM_COMPANY_COLUMNS)
+
+
+def flatten_star(star: Star) -> DataFrame:
+    """Every notice with its activity, its company at that time and the company's current state."""
+    company = ["company_name", "vat_code", "initial_registration_date", "normalized_address"]
+    notices = with_company_version(star.notice_candidates, star.dim_companies, *company)
+    states = star.fact_companies_wide.join(star.dim_status.select("status_code", "status_name"), "status_code", "left")
+    state = ["legal_form", "legal_form_subtype", "status_code", "status_name"]
+    known = notices.where(F.col("dim_companies_id").isNotNull())
+    return known.join(states.select("registry_code", *state), "registry_code", "left").select(
+        "mtr_registry_code", "registry_code", "valid_from", "valid_to", "end_kind",
+        "activity_area", "activity_type", "additional_info", *company, *state,
+    )

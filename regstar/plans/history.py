@@ -24,7 +24,7 @@ from regstar.functions.dates import dated_end, end_kind
 from regstar.functions.text import clean_cell, is_missing, strip_ws
 from regstar.operators.listings import consecutive_changes, keyed_states, listing_pairs
 from regstar.plans.notices import activity_columns
-from regstar.plans.register import TRACKED_ATTRIBUTES
+from regstar.plans.register import TRACKED_ATTRIBUTES, county_of
 from regstar.sources.exports import NOTICE_FIELDS
 
 
@@ -76,6 +76,45 @@ def status_transitions(cleaned: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("company_count"))
 
 
+def county_churn(cleaned: DataFrame) -> DataFrame:
+    """Companies that appear in, leave and move between counties, per register snapshot.
+
+    Each company's county in a snapshot is compared with the one before: a row goes out
+    for its own snapshot and one for the next, and both meet by company and snapshot.
+    A company whose rows name several counties, or none, counts under no county.
+    """
+    place = county_of(F.col("asukoha_ehak_tekstina"))
+    counties = cleaned.where(F.col("registry_code").isNotNull()).groupBy("registry_code", "snapshot_date").agg(
+        F.when(F.min(place) == F.max(place), F.min(place)).alias("county")
+    )
+    pairs = F.broadcast(listing_pairs(cleaned.select("snapshot_date").distinct(), "snapshot_date"))
+    now = F.struct(F.col("snapshot_date").alias("day"), F.lit(True).alias("is_now"))
+    then = F.struct(F.col("_next_listing").alias("day"), F.lit(False).alias("is_now"))
+    sides = counties.join(pairs, "snapshot_date").select("registry_code", "county", F.inline(F.array(now, then)))
+    both = sides.where(F.col("day").isNotNull()).groupBy("registry_code", "day").agg(
+        F.max(F.when(F.col("is_now"), F.struct("county"))).alias("now"),
+        F.max(F.when(~F.col("is_now"), F.struct("county"))).alias("then"),
+    )
+    here, there = F.col("now").isNotNull(), F.col("then").isNotNull()
+    stayed = here & there & F.col("now.county").eqNullSafe(F.col("then.county"))
+    arrival = F.when(here, F.struct(
+        F.col("now.county").alias("county"), F.lit(1).alias("company"), (~there).cast("int").alias("new"),
+        F.lit(0).alias("removed"), (there & ~stayed).cast("int").alias("moved_in"), F.lit(0).alias("moved_out"),
+    ))
+    departure = F.when(there & ~stayed, F.struct(
+        F.col("then.county").alias("county"), F.lit(0).alias("company"), F.lit(0).alias("new"),
+        (~here).cast("int").alias("removed"), F.lit(0).alias("moved_in"), here.cast("int").alias("moved_out"),
+    ))
+    steps = both.select("day", F.inline(F.array_compact(F.array(arrival, departure))))
+    counts = ["company", "new", "removed", "moved_in", "moved_out"]
+    totals = steps.groupBy(F.col("day").alias("snapshot_date"), "county").agg(
+        *[F.sum(c).alias(f"{c}_count") for c in counts]
+    )
+    return totals.join(pairs.where(F.col("_prev_listing").isNotNull()), "snapshot_date").select(
+        "snapshot_date", F.col("_prev_listing").alias("previous_date"), "county", *[f"{c}_count" for c in counts]
+    )
+
+
 # ----------------------------------------------------------------- notices
 def notice_export_changes(current: DataFrame) -> DataFrame:
     """Notices added, removed, changed and unchanged per weekly export."""

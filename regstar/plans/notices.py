@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from regstar.functions.dates import dated_end, end_kind, parse_date_text
 from regstar.functions.keys import surrogate_key
 from regstar.functions.text import is_missing, nfc, normalize_area, strip_ws, trim_to_null
+from regstar.operators.joins import lookup_join
 from regstar.sources.exports import NOTICE_FIELDS
 
 PAYLOAD = [c for c in NOTICE_FIELDS if c != "number"]
@@ -67,18 +68,16 @@ def activity_columns(notices: DataFrame, spellings: DataFrame | None = None) ->
     """Adds the normalised activity member and its key to notice rows.
 
     The NFC forms come from :func:`area_spellings`, joined back on the raw
-    spelling, so the notice rows stay in the JVM.  Both sides derive from
-    the same notices, so the join is planned without counting anything
-    first: adaptive execution measures the spelling side at run time and
-    broadcasts it when it is under the broadcast threshold, else keeps the
-    shuffle join and splits a skewed spelling's partition.
+    spelling, so the notice rows stay in the JVM.  The spellings are broadcast
+    within a checked size: areas are few and some are very common, so notices
+    with their long texts should not be shuffled by area.
 
     ``spellings`` may hold a superset of the spellings, already normalised,
     taken from a cheaper source than ``notices`` (such as the raw rows the
     notices were chosen from).
     """
     vocabulary = spellings if spellings is not None else area_spellings(notices)
-    with_nfc = notices.join(vocabulary, "tegevusala", "left")
+    with_nfc = lookup_join(notices, vocabulary, "tegevusala", "left")
     info = F.col("lisainfo")
     return with_nfc.select(
         "*",
@@ -88,10 +87,9 @@ def activity_columns(notices: DataFrame, spellings: DataFrame | None = None) ->
     ).drop("_area_nfc")
 
 
-def notice_candidates(listings: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
-    """Accepted listings with typed dates, end kind and activity member."""
-    accepted = listings.where(~F.col("is_conflict"))
-    typed = accepted.select(
+def dated_notices(listings: DataFrame) -> DataFrame:
+    """Accepted listings with typed dates, end kind and the raw activity fields."""
+    return listings.where(~F.col("is_conflict")).select(
         F.col("number").alias("mtr_registry_code"),
         strip_ws("registrikood").alias("registry_code"),
         parse_date_text("kehtivuse_algus").alias("valid_from"),
@@ -99,7 +97,11 @@ def notice_candidates(listings: DataFrame, spellings: DataFrame | None = None) -
         end_kind("kehtivuse_lopp").alias("end_kind"),
         "tegevusala", "tegevusala_liik", "lisainfo",
     )
-    members = activity_columns(typed, spellings)
+
+
+def notice_candidates(dated: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+    """Dated notices with their activity member and its key."""
+    members = activity_columns(dated, spellings)
     return members.withColumn(
         "dim_activity_id", surrogate_key("activity_area", "activity_type", "additional_info")
     )
@@ -112,24 +114,37 @@ def activity_members(candidates: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def version_ranges(versions: DataFrame) -> DataFrame:
+def version_ranges(versions: DataFrame, *attributes: str) -> DataFrame:
     """Per registry code, its versions as an array sorted by ``valid_from``.
 
     A code has at most one version per snapshot, so each array is bounded by
     the number of snapshots.
     """
     return versions.groupBy("registry_code").agg(
-        F.array_sort(F.collect_list(F.struct("valid_from", "id"))).alias("versions")
+        F.array_sort(F.collect_list(F.struct("valid_from", "id", *attributes))).alias("versions")
     )
 
 
 def version_at(versions: Column, at: Column) -> Column:
-    """Id of the version in force at ``at``; the first version when ``at`` is
+    """The version in force at ``at``; the first version when ``at`` is
     NULL or earlier than every version.  Versions are contiguous, so the one
     in force is the last one starting on or before ``at``."""
     started = F.filter(versions, lambda v: v["valid_from"] <= at)
-    return F.when(F.size(started) > 0, F.element_at(started, -1)["id"]).otherwise(
-        F.element_at(versions, 1)["id"]
+    return F.when(F.size(started) > 0, F.element_at(started, -1)).otherwise(
+        F.element_at(versions, 1)
+    )
+
+
+def with_company_version(rows: DataFrame, versions: DataFrame, *attributes: str) -> DataFrame:
+    """Rows with the id and ``attributes`` of their company's version in force at ``valid_from``.
+
+    Rows of a company without any version keep a NULL ``dim_companies_id``.
+    """
+    at = F.col("valid_from").cast("timestamp_ntz")
+    joined = rows.join(version_ranges(versions, *attributes), "registry_code", "left")
+    found = joined.withColumn("version", version_at(F.col("versions"), at))
+    return found.select(
+        *rows.columns, F.col("version.id").alias("dim_companies_id"), *[f"version.{a}" for a in attributes]
     )
 
 
@@ -140,13 +155,10 @@ def notice_facts(candidates: DataFrame, versions: DataFrame) -> tuple[DataFrame,
     of the notices meets a single row; adaptive execution splits its skewed
     partition.  No notice is paired with more than its own code's versions.
     """
-    ranges = version_ranges(versions)
-    joined = candidates.join(ranges, "registry_code", "left")
-    known = F.col("versions").isNotNull()
-    at = F.col("valid_from").cast("timestamp_ntz")
+    joined = with_company_version(candidates, versions)
+    known = F.col("dim_companies_id").isNotNull()
     facts = joined.where(known).select(
-        "mtr_registry_code", "registry_code",
-        version_at(F.col("versions"), at).alias("dim_companies_id"),
+        "mtr_registry_code", "registry_code", "dim_companies_id",
         "valid_from", "valid_to", "end_kind", "dim_activity_id",
         "activity_area", "activity_type",
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from regstar.functions.dates import end_kind, parse_date_text
 from regstar.functions.text import is_missing, strip_ws
-from regstar.plans.notices import activity_columns
+from regstar.plans.notices import activity_columns, with_company_version
+from regstar.plans.star import DIM_DATE_END, DIM_DATE_START
 from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS
 
 # Patterns end in \z, since $ would also accept a final line break.
@@ -158,3 +159,27 @@ def activity_area_variants(current: DataFrame) -> DataFrame:
         F.col("spellings") > 1
     ).select("activity_area")
     return normal.join(shared, "activity_area", "left_semi")
+
+
+def implausible_notice_dates(
+    notices: DataFrame, versions: DataFrame, first_year: int = DIM_DATE_START.year, last_year: int = DIM_DATE_END.year
+) -> DataFrame:
+    """One row per notice and problem with its dates.
+
+    The calendar must hold both dates, the end may not precede the start, and the start
+    may not precede the company's first registration.  Missing dates are no problem.
+    """
+    dated = with_company_version(notices, versions, "initial_registration_date").where(
+        F.col("dim_companies_id").isNotNull()
+    ).withColumn("registration_date", F.col("initial_registration_date").cast("date"))
+    start, end = F.col("valid_from"), F.col("valid_to")
+    outside = [~F.year(d).between(first_year, last_year) for d in (start, end)]
+    problems = F.array_compact(F.array(
+        F.when(outside[0] | outside[1], "outside_calendar"),
+        F.when(end < start, "end_before_start"),
+        F.when(start < F.col("registration_date"), "before_registration"),
+    ))
+    return dated.select(
+        "mtr_registry_code", F.explode(problems).alias("problem"),
+        "registry_code", "valid_from", "valid_to", "registration_date",
+    )

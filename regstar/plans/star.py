@@ -93,6 +93,14 @@ class Star:
     def counties(self) -> DataFrame:
         return R.company_counties(self.register_states)
 
+    def of_known_companies(self, per_company: DataFrame) -> DataFrame:
+        """Rows whose registry code has a company version.
+
+        Reports aggregate notices per company before this join, so a company with a
+        large share of all notices comes to it as a few rows.
+        """
+        return per_company.join(self.dim_companies.select("registry_code"), "registry_code", "left_semi")
+
     # notice side -------------------------------------------------------
     @cached_property
     def current_exports(self) -> DataFrame:
@@ -102,9 +110,15 @@ class Star:
     def listings(self) -> DataFrame:
         return N.latest_listings(N.keyed_rows(self.current_exports))
 
+    @cached_property
+    def dated_notices(self) -> DataFrame:
+        """Accepted notices of any company, known or not, without activity members."""
+        return N.dated_notices(self.listings)
+
     @cached_property
     def notice_candidates(self) -> DataFrame:
-        return N.notice_candidates(self.listings, N.area_spellings(self.current_exports))
+        """Accepted notices of any company, known or not, with activity members."""
+        return N.notice_candidates(self.dated_notices, N.area_spellings(self.current_exports))
 
     @cached_property
     def dim_activity(self) -> DataFrame:
