@@ -37,6 +37,8 @@ REPORT_DAY = dt.date(2024, 10, 1)
 STATE_MOMENT = dt.datetime(2024, 8, 15)
 # Day of the notice register returned by ``notices_as_of`` by default.
 NOTICE_DAY = dt.date(2024, 9, 5)
+# What arrived before this moment fills the star that ``refresh_stored_star`` then refreshes.
+FIRST_UNTIL = dt.datetime(2024, 9, 10)
 
 
 def _star(spark: SparkSession, data_dir: str) -> Star:
@@ -358,3 +360,40 @@ def implausible_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.flatten_star(_star(spark, data_dir))
+
+
+def recover_registry_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _star(spark, data_dir)
+    return Q.recovered_registry_codes(star.current_exports, star.cleaned_register)
+
+
+# ------------------------------------------------------- from files to tables
+def build_notice_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all notices under the shared folder and return it."""
+    history = H.notice_history(_star(spark, data_dir).current_exports)
+    return jobs.write_notice_history(history, run_dir(spark, "notice_history"))
+
+
+def raw_files_to_silver(spark: SparkSession, data_dir: str, base: str | None = None, run_date: dt.date | None = None) -> DataFrame:
+    """Validate raw notice files and load them through bronze to silver.
+
+    Tables go under ``base``, where a later run finds them; by default a new folder.
+    """
+    base = base or run_dir(spark, "raw_files_to_silver")
+    return jobs.raw_files_to_silver(notice_raw_lines(spark, data_dir), base, run_date or dt.date.today())
+
+
+def raw_files_to_star(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Bring raw register and notice files into the star, on top of all earlier data."""
+    lines, raw = register_lines(spark, data_dir), notice_raw_lines(spark, data_dir)
+    return jobs.raw_files_to_star(lines, raw, _star(spark, data_dir), base or run_dir(spark, "raw_files_to_star"))
+
+
+def refresh_stored_star(
+    spark: SparkSession, data_dir: str, base: str | None = None, first_until: dt.datetime = FIRST_UNTIL
+) -> DataFrame:
+    """Fill a star from what arrived before ``first_until``, refresh it with everything and count what changed."""
+    base, everything = base or run_dir(spark, "stored_star"), _star(spark, data_dir)
+    early = F.col("received_at") < F.lit(first_until.isoformat(" ")).cast("timestamp_ntz")
+    jobs.refresh_star(Star(everything.exports.where(early), everything.register_rows.where(early)), base)
+    return jobs.refresh_stored_star(everything, base, run_dir(spark, "stored_star_report"))

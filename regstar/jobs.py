@@ -10,13 +10,16 @@ lost executor costs only the running step.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regstar.plans import ingest as I
+from regstar.plans.integrity import impossible_calendar_days
+from regstar.plans.notices import FACT_MTR_COLUMNS, with_company_version
 from regstar.plans.star import Star
-from regstar.sources.exports import latest_deliveries
+from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS, latest_deliveries, read_notice_snapshots
 
 
 def clean_register_export(lines: DataFrame, out: str) -> DataFrame:
@@ -76,7 +79,15 @@ def weekly_refresh(spark: SparkSession, exports: DataFrame, base: str, run_date:
     return I.silver_tests(silver)
 
 
-STAR_TABLES = ["dim_companies", "dim_legal", "dim_status", "dim_activity", "dim_date", "fact_mtr", "fact_companies"]
+# The stored star's tables that follow the exports, with their natural keys.
+STAR_KEYS = {
+    "dim_companies": ["registry_code", "valid_from"],
+    "dim_legal": ["legal_form", "legal_form_subtype"],
+    "dim_status": ["status_code"],
+    "dim_activity": ["activity_area", "activity_type", "additional_info"],
+    "fact_companies": ["registry_code"],
+    "fact_mtr": ["mtr_registry_code"],
+}
 
 
 def refresh_star(star: Star, base: str) -> DataFrame:
@@ -84,6 +95,10 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     the notices and register rows the build rejected, and return the row
     count of every table written.
 
+    Over a star that ``base`` already holds, legal forms, statuses and activities
+    keep their members and only grow; the other tables are replaced.  Ids are
+    computed from natural keys, so whatever stays keeps its id.
+
     The per-snapshot register states and the accepted notice listings feed
     several tables, so they are written first and read back: every later
     table starts from stored data, and a lost executor never sends the run
@@ -108,10 +123,11 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     dims = write("dim_companies", star.dim_companies)
     conflicts = write("dim_companies_conflicts", star.company_conflicts)
     star.__dict__["_versions"] = (dims, conflicts)
-    write("dim_legal", star.dim_legal)
-    write("dim_status", star.dim_status)
-    write("dim_activity", star.dim_activity)
-    write("dim_date", star.dim_date())
+    for name, members in (("dim_legal", star.dim_legal), ("dim_status", star.dim_status), ("dim_activity", star.dim_activity)):
+        append_new_members(members, f"{base}/{name}", STAR_KEYS[name])
+        written.append(name)
+    if not impossible_calendar_days(write("dim_date", star.dim_date())).isEmpty():
+        raise ValueError("the calendar dimension holds days out of range")
     write("fact_mtr", star.fact_mtr)
     write("fact_mtr_rejects", star.notice_rejects)
     write("fact_companies", star.fact_companies)
@@ -146,3 +162,102 @@ def append_new_members(members: DataFrame, path: str, natural_key: list[str]) ->
         fresh = members.join(stored, on, "left_anti")
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def star_keys(spark: SparkSession, base: str) -> DataFrame:
+    """``table_name, key``: a digest of every natural key that the star under ``base`` holds."""
+    tables = [
+        spark.read.parquet(f"{base}/{name}").select(
+            F.lit(name).alias("table_name"), F.sha2(F.to_json(F.struct(*keys)), 256).alias("key")
+        )
+        for name, keys in STAR_KEYS.items()
+    ]
+    return reduce(DataFrame.unionByName, tables).distinct()
+
+
+def refresh_stored_star(star: Star, base: str, report: str) -> DataFrame:
+    """Refresh the star stored under ``base`` and count, per table, the keys before
+    and after, those added and those removed.
+
+    ``report`` is a new folder; the keys held before are kept there.
+    """
+    spark = star.exports.sparkSession
+    star_keys(spark, base).write.parquet(f"{report}/keys_before")
+    refresh_star(star, base)
+    before = spark.read.parquet(f"{report}/keys_before").withColumns({"old": F.lit(1), "new": F.lit(0)})
+    after = star_keys(spark, base).withColumns({"old": F.lit(0), "new": F.lit(1)})
+    keys = before.unionByName(after).groupBy("table_name", "key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    counts = keys.groupBy("table_name").agg(
+        F.sum("old").alias("first_count"), F.sum("new").alias("final_count"),
+        F.count_if(F.col("old") < F.col("new")).alias("added_count"),
+        F.count_if(F.col("old") > F.col("new")).alias("removed_count"),
+    )
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, STAR_KEYS))).alias("table_name"))
+    return names.join(counts, "table_name", "left").na.fill(0)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_notice_history(history: DataFrame, path: str) -> DataFrame:
+    """Replace the stored notice history and return it."""
+    return _stored(history, path)
+
+
+def snapshot_exports(raw: DataFrame, base: str) -> DataFrame:
+    """Validate raw notice files into ``base/snapshots`` and return these as export rows.
+
+    Files without a date in their name are refused.  Rejected rows go to
+    ``base/rejected_notice_rows`` and overlong lines to ``base/rejected_notice_lines``.
+    """
+    _stored(I.validation_rejects(raw).withColumn("reason", F.lit("no registry code")), f"{base}/rejected_notice_rows")
+    _stored(I.raw_notice_line_rejects(raw).withColumn("reason", F.lit("too many fields")), f"{base}/rejected_notice_lines")
+    dated = raw.where(I.file_day("file_name") != "")
+    I.write_notice_snapshots(I.validate_notice_export(dated), f"{base}/snapshots")
+    names = dated.select(I.snapshot_name(F.col("file_name")).alias("snapshot")).distinct()
+    loaded = read_notice_snapshots(raw.sparkSession, f"{base}/snapshots").join(F.broadcast(names), "snapshot", "left_semi")
+    return loaded.select(
+        F.col("snapshot").alias("source_file"), I.file_day("snapshot").cast("date").alias("export_date"), *NOTICE_FIELDS
+    )
+
+
+def raw_files_to_silver(raw: DataFrame, base: str, run_date: dt.date) -> DataFrame:
+    """Take raw notice files through snapshots and bronze to silver, all under ``base``, and return silver.
+
+    The results of silver's three tests go to ``base/silver_tests``.
+    """
+    exports = snapshot_exports(raw, base).withColumns(
+        {"delivery": F.lit(1), "received_at": F.lit(run_date).cast("timestamp_ntz")}
+    )
+    _stored(weekly_refresh(raw.sparkSession, exports, base, run_date), f"{base}/silver_tests")
+    return raw.sparkSession.read.parquet(f"{base}/silver")
+
+
+def raw_files_to_star(lines: DataFrame, raw: DataFrame, earlier: Star, base: str) -> DataFrame:
+    """Add raw register and notice files to the ``earlier`` data, write the star of all of it
+    under ``base`` and return every notice with its company's name and its activity area.
+
+    The raw files count as received last.  Rejected lines are written with a reason.
+    """
+    clean_register_export(lines, f"{base}/clean_register")
+    _stored(I.register_line_rejects(lines).withColumn("reason", F.lit("not 17 fields")), f"{base}/rejected_register_lines")
+    last = earlier.exports.agg(
+        F.max("delivery").alias("delivery"), (F.max("received_at") + F.expr("interval 1 second")).cast("string").alias("at")
+    ).first()
+    received = F.lit(last["at"] or "1970-01-01").cast("timestamp_ntz").alias("received_at")
+    exports = snapshot_exports(raw, base).select(
+        "*", F.lit((last["delivery"] or 0) + 1).alias("delivery"), received
+    )
+    companies = I.clean_register_export(lines).where(I.file_day("file_name") != "").select(
+        F.col("file_name").alias("source_file"), I.file_day("file_name").cast("date").alias("snapshot_date"), received, *REGISTER_FIELDS
+    )
+    star = Star(
+        earlier.exports.select(exports.columns).unionByName(exports),
+        earlier.register_rows.select(companies.columns).unionByName(companies),
+    )
+    refresh_star(star, f"{base}/star")
+    notices = with_company_version(star.notice_candidates, star.dim_companies, "company_name")
+    columns = [c for c in FACT_MTR_COLUMNS if not c.startswith("dim_")]
+    return notices.where("dim_companies_id is not null").select(*columns[:2], "company_name", *columns[2:], "activity_area")

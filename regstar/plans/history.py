@@ -246,3 +246,24 @@ def notice_name_mismatch(current: DataFrame, versions: DataFrame) -> DataFrame:
     return joined.where(
         F.col("register_name").isNotNull() & (F.col("notice_name") != F.col("register_name"))
     ).select("number", "registry_code", "notice_name", "register_name").distinct()
+
+
+def notice_history(current: DataFrame) -> DataFrame:
+    """Every state of each notice with the first and last export of each run that lists it.
+
+    A state is a distinct row over the nine notice fields.  Its exports are gathered
+    in one aggregation, at most one entry per export; a run starts at an export whose
+    predecessor lacks the state and ends at one whose successor does.
+    """
+    pairs = listing_pairs(current.select("export_date").distinct(), "export_date")
+    listed = current.join(F.broadcast(pairs), "export_date").groupBy(*NOTICE_FIELDS).agg(
+        F.array_sort(F.collect_set(F.struct("export_date", "_prev_listing", "_next_listing"))).alias("seen")
+    )
+    dates = F.col("seen.export_date")
+
+    def edges(neighbour: str):
+        alone = F.filter("seen", lambda x: ~F.coalesce(F.array_contains(dates, x[neighbour]), F.lit(False)))
+        return F.transform(alone, lambda x: x["export_date"])
+
+    runs = F.arrays_zip(edges("_prev_listing").alias("first_export"), edges("_next_listing").alias("last_export"))
+    return listed.select(*NOTICE_FIELDS, F.inline(runs).alias("first_export", "last_export"))

@@ -198,10 +198,14 @@ def validation_rejects(raw: DataFrame) -> DataFrame:
     return counts.join(sample, "file_name")
 
 
+def file_day(file_name: Column | str) -> Column:
+    """The first ``yyyy-MM-dd`` in a file's name, as text; empty without one."""
+    return F.regexp_extract(file_name, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+
+
 def snapshot_name(file_name: Column) -> Column:
     """``MTR_<date>.csv`` for a raw file ``mtr_notices_<date>_NNN.csv``."""
-    day = F.regexp_extract(file_name, r"(\d{4}-\d{2}-\d{2})", 1)
-    return F.concat(F.lit("MTR_"), day, F.lit(".csv"))
+    return F.concat(F.lit("MTR_"), file_day(file_name), F.lit(".csv"))
 
 
 def write_notice_snapshots(valid: DataFrame, path: str) -> None:

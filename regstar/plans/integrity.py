@@ -83,3 +83,9 @@ def star_integrity_checks(star: Star) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def impossible_calendar_days(dates: DataFrame) -> DataFrame:
+    """Calendar members whose year, month or day is missing or out of its declared range."""
+    fits = F.col("year").between(1900, 2100) & F.col("month").between(1, 12) & F.col("day").between(1, 31)
+    return dates.where(~F.coalesce(fits, F.lit(False)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regstar.functions.dates import end_kind, parse_date_text
-from regstar.functions.text import is_missing, strip_ws
+from regstar.functions.text import clean_cell, is_missing, strip_ws
 from regstar.plans.notices import activity_columns, with_company_version
 from regstar.plans.star import DIM_DATE_END, DIM_DATE_START
 from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS
@@ -183,3 +183,31 @@ def implausible_notice_dates(
         "mtr_registry_code", F.explode(problems).alias("problem"),
         "registry_code", "valid_from", "valid_to", "registration_date",
     )
+
+
+def _only_code(rows: DataFrame, key: str, alias: str) -> DataFrame:
+    """Each ``key`` whose rows all have one registry code, with that code."""
+    codes = rows.groupBy(key).agg(F.min("registry_code").alias(alias), F.max("registry_code").alias("_last"))
+    return codes.where(F.col(alias) == F.col("_last")).drop("_last")
+
+
+def recovered_registry_codes(current: DataFrame, cleaned_register: DataFrame) -> DataFrame:
+    """Notices without a registry code, with the code that their other listings or their company's name give.
+
+    A number listed elsewhere with exactly one code takes that one; otherwise a name
+    that exactly one company has ever had, ignoring case, gives it.
+    """
+    rejected = current.where(is_missing("registrikood")).select(
+        "source_file", "number", clean_cell("ettevotja_nimi").alias("notice_name")
+    ).distinct()
+    coded = current.where(~is_missing("registrikood")).select("number", strip_ws("registrikood").alias("registry_code"))
+    named = cleaned_register.where("company_name is not null and registry_code is not null").select(
+        F.lower("company_name").alias("_name"), "registry_code"
+    )
+    found = rejected.withColumn("_name", F.lower("notice_name")).join(
+        _only_code(coded, "number", "_by_number"), "number", "left"
+    ).join(_only_code(named, "_name", "_by_name"), "_name", "left")
+    return found.select(
+        "source_file", "number", "notice_name", F.coalesce("_by_number", "_by_name").alias("registry_code"),
+        F.when(F.col("_by_number").isNotNull(), "number").when(F.col("_by_name").isNotNull(), "name").alias("found_by"),
+    )

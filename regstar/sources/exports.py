@@ -140,6 +140,12 @@ def read_notice_snapshot(spark: SparkSession, snapshots_dir: str, day: str) -> D
     return df.withColumn("allikas", F.lit(name))
 
 
+def read_notice_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
+    """All validated snapshots in a folder, each row with its ``snapshot``."""
+    fields = StructType([StructField(c, StringType()) for c in [*NOTICE_FIELDS, "snapshot"]])
+    return spark.read.schema(fields).option("header", True).option("escape", '"').csv(snapshots_dir)
+
+
 def read_clean_register_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the clean register CSV (UTF-8, ``;``, header, minimal quoting) as
     strings, keeping empty cells as empty strings."""

@@ -38,4 +38,4 @@ def test_refresh_star_writes_all_tables(spark, small_dir, scratch_dir):
     fresh = Star.from_tables(spark, small_dir)
     assert counts["fact_mtr"] == fresh.fact_mtr.count()
     assert counts["dim_companies"] == fresh.dim_companies.count()
-    assert set(jobs.STAR_TABLES) <= set(counts)
+    assert {*jobs.STAR_KEYS, "dim_date"} <= set(counts)
