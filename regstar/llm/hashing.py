@@ -21,6 +21,14 @@ def rolling(values: np.ndarray, width: int, base: np.uint64 = FIRST) -> np.ndarr
     return total ^ (total >> np.uint64(29))
 
 
+def between(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64 = FIRST) -> np.ndarray:
+    """A hash of the run from each start to its end, equal for equal runs."""
+    up, down = np.full(len(values) + 1, base), np.full(len(values) + 1, np.uint64(pow(int(base), -1, 1 << 64)))
+    up[0] = down[0] = 1
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(up)[:-1])])
+    return (sums[ends] - sums[starts]) * np.cumprod(down)[starts]
+
+
 def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     """``least`` (minimum or maximum) of every run of ``width`` values."""
     step = 1

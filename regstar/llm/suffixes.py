@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from regstar.llm.hashing import FIRST, SECOND, marks, rolling
+from regstar.llm.hashing import FIRST, SECOND, between, marks, rolling
 from regstar.llm.shards import dealt
 from regstar.llm.staging import staged
 
@@ -20,6 +20,8 @@ WIDTH = 400
 # run recurs can the string recur.
 RUN = 64
 SHARD_BYTES = 2 << 20
+# Phrases of the suffix arrays: one byte pair in so many ends one.
+CUTS = np.random.default_rng(4).random((256, 256)) < 1 / 16
 BYTE_VALUES = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -107,26 +109,54 @@ def _result(text: bytes, gone: np.ndarray) -> tuple[int, int, str, bytes]:
     return int(gone.sum()), len(_runs(gone)[0]), hashlib.sha256(kept).hexdigest(), kept
 
 
+def _phrases(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ``text`` into phrases; return the cuts, and for each byte the first cut that it sees.
+
+    A cut follows every byte pair that ``CUTS`` names and, after ``longest`` bytes
+    without one, every byte.  A byte sees the first such pair from itself on.  So
+    equal strings see their cuts at equal places, whatever stands before them.
+    """
+    n = len(text)
+    place = np.arange(n + 1)
+    pair = np.zeros(n + 1, dtype=bool)
+    pair[2:] = CUTS[text[:-1], text[1:]]
+    far = place - np.maximum.accumulate(np.where(pair, place, 0)) >= longest
+    pairs = np.append(np.flatnonzero(pair), 2 * n + 2)
+    seen = np.minimum(pairs[np.searchsorted(pairs, place + 2)], place + longest + 1)
+    return np.flatnonzero(pair | far | (place == n)), np.minimum(seen, n)
+
+
 def repeated(texts: list[np.ndarray], starts: list[np.ndarray], keys: np.ndarray, width: int) -> np.ndarray:
     """Number the strings of ``width`` bytes at ``starts``: equal ones alike.
 
-    ``keys`` has two hashes for each.  The bytes that these strings cover go into one
-    suffix array, where equal strings are neighbours.
+    ``keys`` has two hashes for each.  The bytes that these strings cover are cut into
+    phrases, numbered in the order of their bytes, and these numbers go into one
+    suffix array.  Strings sorted by their bytes before the first phrase, then by the
+    place of the suffix there, have equal ones as neighbours.
     """
-    symbols, wanted, size = [], [], 0
+    phrases: dict[bytes, int] = {}
+    symbols, heads, nexts, size = [], [], [], 0
     for text, at in zip(texts, starts):
         lows, highs = _runs(_covered(len(text), at, at + width))
         for low, high in zip(lows.tolist(), highs.tolist()):
-            inside = at[(at >= low) & (at < high)]
-            wanted.append(inside - low + size)
-            symbols += [text[low:high].astype(np.int64) + 2, [1]]
-            size += high - low + 1
-    if not wanted:
+            part = text[low:high]
+            inside = at[(at >= low) & (at < high)] - low
+            cuts, seen = _phrases(part, width // 4)
+            content, edges = part.tobytes(), cuts.tolist()
+            symbols += [phrases.setdefault(content[i:j], len(phrases)) for i, j in zip(edges, edges[1:])]
+            symbols.append(-1)
+            first = seen[inside]
+            heads.append(between(BYTE_VALUES[part], inside, first))
+            nexts.append(np.searchsorted(cuts, first) + size)
+            size += len(cuts)
+    if not symbols:
         return np.zeros(0, dtype=np.int64)
-    number = np.full(size + 1, -1)
-    number[np.concatenate(wanted)] = np.arange(len(keys))
-    order = number[suffix_array(np.concatenate([*symbols, [0]]).astype(np.int64))]
-    order = order[order >= 0]
+    ranks = np.empty(len(phrases) + 1, dtype=np.int64)
+    ranks[[phrases[p] for p in sorted(phrases)]] = np.arange(len(phrases)) + 2
+    ranks[-1] = 1
+    place = np.empty(size + 1, dtype=np.int64)
+    place[suffix_array(np.append(ranks[symbols], 0))] = np.arange(size + 1)
+    order = np.lexsort((place[np.concatenate(nexts)], np.concatenate(heads)))
     new = np.concatenate([[True], (keys[order[1:]] != keys[order[:-1]]).any(axis=1)])
     groups = np.empty(len(keys), dtype=np.int64)
     groups[order] = np.cumsum(new) - 1
