@@ -38,6 +38,11 @@ def _sliding(values: np.ndarray, width: int, least) -> np.ndarray:
     return values
 
 
+def lowest(hashes: np.ndarray, span: int) -> np.ndarray:
+    """The smallest of every ``span`` hashes in a row."""
+    return _sliding(hashes, span, np.minimum) if len(hashes) >= span else hashes[:0]
+
+
 def marks(hashes: np.ndarray, span: int) -> np.ndarray:
     """Positions holding the smallest hash of some ``span`` in a row.
 
@@ -46,6 +51,5 @@ def marks(hashes: np.ndarray, span: int) -> np.ndarray:
     """
     if len(hashes) < span:
         return np.zeros(0, dtype=np.int64)
-    lows = _sliding(hashes, span, np.minimum)
-    around = np.concatenate([np.zeros(span - 1, np.uint64), lows, np.zeros(span - 1, np.uint64)])
+    around = np.concatenate([np.zeros(span - 1, np.uint64), lowest(hashes, span), np.zeros(span - 1, np.uint64)])
     return np.flatnonzero(_sliding(around, span, np.maximum) == hashes)

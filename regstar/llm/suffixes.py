@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from regstar.llm.hashing import FIRST, SECOND, between, marks, rolling
+from regstar.llm.hashing import FIRST, SECOND, between, lowest, marks, rolling
 from regstar.llm.shards import dealt
 from regstar.llm.staging import staged
 
 WIDTH = 400
-# Every string of WIDTH bytes holds a marked run of this many; only where such a
-# run recurs can the string recur.
+# Every string of WIDTH bytes holds a marked run of this many, the one of lowest hash;
+# only where that run recurs can the string recur.
 RUN = 64
 SHARD_BYTES = 2 << 20
 # Phrases of the suffix arrays: one byte pair in so many ends one.
@@ -179,14 +179,13 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = rows.schema["id"].dataType.simpleString()
     rows = dealt(rows.withColumn("row", F.monotonically_increasing_id()), SHARD_BYTES)
 
-    def marked(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def marked(text: np.ndarray) -> np.ndarray:
         hashes = rolling(BYTE_VALUES[text], RUN)
-        at = marks(hashes, width - RUN + 1)
-        return at, hashes[at]
+        return hashes[marks(hashes, width - RUN + 1)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [marked(np.frombuffer(t.as_py(), dtype=np.uint8))[1].view(np.int64) for t in batch.column(0)]
+            found = [marked(np.frombuffer(t.as_py(), dtype=np.uint8)).view(np.int64) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["shard", "runs"])
 
     by_shard = rows.select("text", "shard").mapInArrow(read, "shard int, runs array<bigint>").select(
@@ -207,14 +206,13 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
         texts = [np.frombuffer(t, dtype=np.uint8) for t in distinct]
         starts, far, keys = [], [], [np.zeros((0, 2), np.uint64)]
         for text in texts:
-            at, hashes = marked(text)
-            state = np.array([runs.get(h, -1) for h in hashes.tolist()], dtype=np.int64)
-            n = max(0, len(text) - width + 1)
-            around = [
-                _covered(n, np.minimum(n, np.maximum(0, a - (width - RUN))), np.minimum(n, a + 1)) for a in (at[state >= 0], at[state == 1])
-            ]
-            starts.append(np.flatnonzero(around[0]))
-            far.append(around[1][starts[-1]])
+            # A string recurs only if the run of lowest hash in it does.
+            low = lowest(rolling(BYTE_VALUES[text], RUN), width - RUN + 1)
+            new = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]])[: len(low)])
+            state = np.array([runs.get(h, -1) for h in low[new].tolist()], dtype=np.int64)
+            state = np.repeat(state, np.diff(np.append(new, len(low))))
+            starts.append(np.flatnonzero(state >= 0))
+            far.append(state[starts[-1]] == 1)
             if len(starts[-1]):
                 keys.append(np.stack([rolling(BYTE_VALUES[text], width, b)[starts[-1]] for b in (FIRST, SECOND)], axis=1))
         keys = np.concatenate(keys)
