@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -17,7 +18,7 @@ SPACE = "▁"
 # An unknown character costs this much more than the worst piece.
 UNKNOWN_PENALTY = 10.0
 # A word starts at its space marks; no piece goes on past one.
-WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Encoded words that a Python worker remembers between batches.
 REMEMBERED = 300_000
 
@@ -26,16 +27,15 @@ class Vocabulary(NamedTuple):
     """The pieces of a SentencePiece model."""
 
     ids: dict[str, int]
-    scores: dict[str, float]
-    endings: frozenset[str]
+    endings: dict[str, float]
     unknown: float
     bytes: list[int]
     texts: list[bytes]
 
 
 @cache
-def _remembered(path: str) -> dict[str, list[int]]:
-    """Words that this process has encoded before."""
+def _remembered(path: str) -> dict[str, tuple[bytes, bytes]]:
+    """Words that this process has encoded before: ids as 32-bit numbers, and their text."""
     return {}
 
 
@@ -55,8 +55,9 @@ def vocabulary(path: str) -> Vocabulary:
             ids[piece] = i
             texts.append(piece.replace(SPACE, " ").encode())
     scores = {p: model.get_score(i) for p, i in ids.items()}
-    endings = frozenset(p[i:] for p in ids for i in range(len(p)))
-    return Vocabulary(ids, scores, endings, min(scores.values()) - UNKNOWN_PENALTY, by_byte, texts)
+    # How pieces end, with the score of those endings that are pieces themselves.
+    endings = dict.fromkeys((p[i:] for p in ids for i in range(1, len(p))), float("-inf")) | scores
+    return Vocabulary(ids, endings, min(scores.values()) - UNKNOWN_PENALTY, by_byte, texts)
 
 
 def encode_words(words: Iterable[str], known: Vocabulary) -> dict[str, list[int]]:
@@ -69,7 +70,7 @@ def encode_words(words: Iterable[str], known: Vocabulary) -> dict[str, list[int]
     """
     best, back, last = [0.0], [0], ""
     found = {}
-    scores, endings = known.scores, known.endings
+    score_of, id_of = known.endings.get, known.ids.get
     for word in sorted(set(words)):
         shared = 0
         for a, b in zip(word, last):
@@ -80,25 +81,34 @@ def encode_words(words: Iterable[str], known: Vocabulary) -> dict[str, list[int]
         for end in range(shared + 1, len(word) + 1):
             top, start = best[end - 1] + known.unknown, end - 1
             for i in range(end - 1, -1, -1):
-                piece = word[i:end]
-                if piece not in endings:
+                score = score_of(word[i:end])
+                if score is None:
                     break
-                if piece in scores and best[i] + scores[piece] >= top:
-                    top, start = best[i] + scores[piece], i
+                score += best[i]
+                if score >= top:
+                    top, start = score, i
             best.append(top)
             back.append(start)
         ids, end = [], len(word)
         while end:
             piece = word[back[end] : end]
-            ids += [known.ids[piece]] if piece in known.ids else [known.bytes[b] for b in reversed(piece.encode())]
+            number = id_of(piece)
+            if number is None:
+                ids += [known.bytes[b] for b in reversed(piece.encode())]
+            else:
+                ids.append(number)
             end = back[end]
         found[word], last = ids[::-1], word
     return found
 
 
+def _written(ids: Iterable[int], known: Vocabulary) -> bytes:
+    return b"".join([known.texts[i] for i in ids])
+
+
 def decode(ids: Iterable[int], known: Vocabulary) -> str:
     """The text of ``ids``; bytes that aren't UTF-8 show as U+FFFD."""
-    return b"".join(known.texts[i] for i in ids).decode("utf-8", "replace").removeprefix(" ")
+    return _written(ids, known).decode("utf-8", "replace").removeprefix(" ")
 
 
 def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,12 +128,15 @@ def encode(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                texts = [t and WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in part.column(1).to_pylist()]
+                texts = part.column(1).to_pylist()
+                split = [t and WORDS.findall(SPACE + t.replace(" ", SPACE)) for t in texts]
                 if len(seen) > REMEMBERED:
                     seen.clear()
-                seen.update(encode_words({w for words in texts for w in words or ()} - seen.keys(), known))
-                ids = [None if t is None else np.array([i for w in t for i in seen[w]], dtype=np.int32) for t in texts]
-                same = [None if x is None else decode(x.tolist(), known) == t.as_py() for x, t in zip(ids, part.column(1))]
+                new = encode_words({w for words in split for w in words or ()} - seen.keys(), known)
+                seen.update({w: (array("i", x).tobytes(), _written(x, known)) for w, x in new.items()})
+                found = [None if t is None else [seen[w] for w in t] for t in split]
+                ids = [None if x is None else np.frombuffer(b"".join([i for i, _ in x]), dtype=np.int32) for x in found]
+                same = [None if x is None else b"".join([w for _, w in x]).removeprefix(b" ") == t.encode() for x, t in zip(found, texts)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["id", "pieces", "same_text"]
                 )
