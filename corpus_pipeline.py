@@ -25,7 +25,7 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each near-duplicate group."""
+    """Keep one document of each near-duplicate group, that of smallest id."""
     return simhash.one_per_group(docs).select(docs.columns)
 
 
@@ -35,10 +35,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Documents without such a passage keep their text as it is.
     """
     found = phrases.without_repeats(docs, whole=True).filter("n_removed = 0 or kept <> ''")
-    length = F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("kept").cast("long"))
-    return docs.drop("text").join(found.select("doc_id", "n_removed", "kept"), "doc_id").withColumns(
-        {"text": F.col("kept"), "n_chars": length}
-    ).select(docs.columns)
+    length = F.when(F.col("n_removed") == 0, F.col("others.n_chars")).otherwise(F.length("kept").cast("long"))
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("kept"), "n_chars": length}
+    return found.select(*(changed.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from regstar.llm.hashing import FIRST, SECOND, marks, rolling
@@ -99,9 +100,10 @@ def without_repeats(
     starts earlier: in a document of smaller id, or further up in the same one.
     Windows are judged on the input.  Returns ``id_col, n_words, n_removed,
     kept_sha256`` (of the kept words joined by one space) and ``kept``: those
-    words, or null (with ``whole``, the text as it came) where nothing was
-    removed.  A null text has no words.  Rows
-    that share an id follow each other in some order; rows without one come last.
+    words, or null where nothing was removed.  With ``whole``, ``kept`` is then
+    the text as it came, and ``others`` holds the row's other columns, so that
+    nothing has to be joined back by id.  A null text has no words.  Rows that
+    share an id follow each other in some order; rows without one come last.
 
     Phrases that occur twice anywhere mark what may recur.  Documents are dealt
     over shards, each with an automaton of the marked phrases its texts can
@@ -110,7 +112,11 @@ def without_repeats(
     also occurs elsewhere, one row per shard and window across all.  So a passage
     in very many documents is small by the time it meets in one place.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    others = [F.col(c) for c in docs.columns if whole and c not in (id_col, text_col)]
+    rows = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"),
+        (F.struct(*others) if others else F.lit(None).cast("boolean")).alias("others"),
+    )
     kind = rows.schema["id"].dataType.simpleString()
     rows = dealt(rows.withColumn("row", F.monotonically_increasing_id()), SHARD_BYTES)
 
@@ -150,8 +156,8 @@ def without_repeats(
         order = np.lexsort(keys[::-1])
         again = np.zeros(len(order), dtype=bool)
         again[order[1:]] = (keys[0][order[1:]] == keys[0][order[:-1]]) & (keys[1][order[1:]] == keys[1][order[:-1]])
-        columns: dict[str, list] = {field.name: [] for field in searched_schema(pa.int64())}
-        del columns["id"], columns["row"]
+        columns: dict[str, list] = {field.name: [] for field in searched_schema(pa.int64(), pa.bool_())}
+        del columns["id"], columns["row"], columns["others"]
         lo = 0
         for text, doc, (at, elsewhere), copy in zip(given, found, places, copies):
             hi = lo + len(at)
@@ -171,20 +177,24 @@ def without_repeats(
             for column, value in zip(columns.values(), values):
                 column.append(value)
             lo = hi
-        schema = searched_schema(texts.schema.field("id").type)
-        return pa.Table.from_arrays([texts["id"], texts["row"], *map(pa.array, columns.values())], schema.names).cast(schema)
+        schema = searched_schema(texts.schema.field("id").type, texts.schema.field("others").type)
+        return pa.Table.from_arrays([texts["id"], texts["row"], *map(pa.array, columns.values()), texts["others"]], schema.names).cast(schema)
 
     none = np.zeros(0, dtype=np.int64)
 
-    def searched_schema(id_type: pa.DataType) -> pa.Schema:
+    def searched_schema(id_type: pa.DataType, others_type: pa.DataType) -> pa.Schema:
         kinds = {"id": id_type, "row": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_sha256": pa.string(), "kept": pa.binary(), "text": pa.binary()}
-        return pa.schema([*kinds.items(), *((n, pa.list_(pa.int64())) for n in ("gone", "a", "b", "start"))])
+        return pa.schema([*kinds.items(), *((n, pa.list_(pa.int64())) for n in ("gone", "a", "b", "start")), ("others", others_type)])
 
     result = f"id {kind}, n_words bigint, n_removed bigint, kept_sha256 string, kept binary"
+
+    def with_others(columns: str) -> StructType:
+        return StructType.fromDDL(columns).add("others", rows.schema["others"].dataType)
+
     found = staged(
         rows.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(
             searched,
-            result.replace(",", ", row bigint,", 1) + ", text binary, gone array<bigint>, a array<bigint>, b array<bigint>, start array<bigint>",
+            with_others(result.replace(",", ", row bigint,", 1) + ", text binary, gone array<bigint>, a array<bigint>, b array<bigint>, start array<bigint>"),
         ), "passages", compression="zstd",
     )
     windows = found.select("id", "row", F.inline(F.arrays_zip("a", "b", "start")))
@@ -194,7 +204,7 @@ def without_repeats(
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, n_words, *lists = batch.columns
+            ids, n_words, *lists, carried = batch.columns
             done = [
                 _without(text.as_py().split(), np.array([*gone.as_py(), *(later.as_py() or [])], dtype=np.int64), window)
                 for text, gone, later in zip(*lists)
@@ -202,10 +212,9 @@ def without_repeats(
             if whole:
                 done = [(n, sha, kept if n else text.as_py()) for (n, sha, kept), text in zip(done, lists[0])]
             columns = [pa.array([d[i] for d in done], k) for i, k in enumerate((pa.int64(), pa.string(), pa.binary()))]
-            yield pa.RecordBatch.from_arrays([ids, n_words, *columns], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
+            yield pa.RecordBatch.from_arrays([ids, n_words, *columns, carried], ["id", "n_words", "n_removed", "kept_sha256", "kept", "others"])
 
     waiting = found.filter("text is not null").join(later, "row", "left")
-    changed = waiting.select("id", "n_words", "text", "gone", "later").mapInArrow(removed, result)
-    return found.filter("text is null").select(*changed.columns).unionByName(changed).withColumn(
-        "kept", F.col("kept").cast("string")
-    ).withColumnRenamed("id", id_col)
+    changed = waiting.select("id", "n_words", "text", "gone", "later", "others").mapInArrow(removed, with_others(result))
+    done = found.filter("text is null").select(*changed.columns).unionByName(changed).withColumn("kept", F.col("kept").cast("string"))
+    return (done if others else done.drop("others")).withColumnRenamed("id", id_col)

@@ -10,11 +10,13 @@ from regstar.operators.joins import lookup_join
 
 
 def dealt(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """Deal ``id, row, text`` over shards of about ``shard_bytes``: texts that share a sentence mostly share a shard.
+    """Deal rows of ``id, row, text`` and any other columns over shards of about
+    ``shard_bytes``: texts that share a sentence mostly share a shard.
 
     A text goes by the smallest hash of its sentences.  Where more text than a
     shard should hold goes by the same one, it is spread over several shards.
     """
+    columns = rows.columns
     sentences = F.transform(F.array_remove(F.split(F.col("text").cast("string"), "[.]"), ""), lambda s: F.xxhash64(s))
     rows = rows.withColumn("sentence", F.coalesce(F.array_min(sentences), F.lit(0)))
     sizes = rows.groupBy("sentence").agg(F.sum(F.octet_length("text")).alias("size"))
@@ -22,5 +24,5 @@ def dealt(rows: DataFrame, shard_bytes: int) -> DataFrame:
     large = sizes.filter(F.col("size") > shard_bytes // 2).select("sentence", F.ceil(F.col("size") / (shard_bytes // 2)).alias("pieces"))
     piece = F.pmod(F.xxhash64("id", "row"), F.coalesce("pieces", F.lit(1)))
     return lookup_join(rows, staged(large, "large-shards"), "sentence", "left").select(
-        "id", "row", "text", F.pmod(F.xxhash64("sentence", piece), F.lit(1 + total // shard_bytes)).cast("int").alias("shard")
+        *columns, F.pmod(F.xxhash64("sentence", piece), F.lit(1 + total // shard_bytes)).cast("int").alias("shard")
     )

@@ -128,10 +128,15 @@ def near_duplicates(
 
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that have a near duplicate of smaller id.
+    """``docs`` with exactly one row of each group of near duplicates.
 
-    Rows without an id can't be named by a group and stay.
+    The row of smallest id stays.  Of rows that share it, one does; a row
+    without an id only does if no row of its group has one.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    others = staged(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), "near-duplicates")
-    return lookup_join(docs, others, id_col, "left_anti")
+    # Rows are numbered once and stored, since their ids may repeat or be null.
+    numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    doc_id = F.col("doc")[id_col]
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
+    groups = near_duplicates(numbered.select(place.alias("place"), F.col("doc")[text_col].alias("text")), "place", "text")
+    others = staged(groups.filter("place.row <> component_id.row").select("place.row"), "near-duplicates")
+    return lookup_join(numbered, others, "row", "left_anti").select("doc.*")

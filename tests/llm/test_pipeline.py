@@ -26,3 +26,16 @@ def test_stages(spark, small_dir):
     packed = stages["packing"](spark, cut, small_dir)
     assert packed.select("doc_id").distinct().count() == cut.count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 2048").count() == 0
+
+
+def test_passages_of_rows_with_equal_or_no_ids(spark, small_dir):
+    """Every row keeps its own columns, whatever its id."""
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = [(None, "no id", "a"), (1, "short", "b"), (1, "short", "c"), (2, passage, "d"), (2, passage, "e"), (3, "one text", "f"), (3, "another text", "g")]
+    schema = spark.read.parquet(f"{small_dir}/documents.parquet").schema
+    docs = spark.createDataFrame([(i, t, "en", source, len(t)) for i, t, source in rows], schema)
+    got = pipeline.without_repeated_passages(spark, docs, small_dir).collect()
+    found = {r.source: (r.doc_id, r.text, r.n_chars) for r in got}
+    # One of the two equal passages goes.
+    assert len(got) == len(found) == 6 and len({"d", "e"} & set(found)) == 1
+    assert all(found[source] == (i, t, len(t)) for i, t, source in rows if source in found)

@@ -73,4 +73,11 @@ def test_empty_table_and_repeated_rows(spark):
     assert simhash.near_duplicates(docs).count() == 0
     twice = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (2, "a b c d")], "doc_id long, text string")
     assert simhash.near_duplicates(twice).filter(F.col("component_id") == 1).count() == 3
-    assert simhash.one_per_group(twice).count() == 2
+    assert [r.doc_id for r in simhash.one_per_group(twice).collect()] == [1]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (None, "of no id"), (None, "of no id"), (3, "quite another text")]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row long")
+    found = sorted((r.doc_id or 0, r.text) for r in simhash.one_per_group(docs).collect())
+    assert found == [(0, "of no id"), (3, "a b c d"), (3, "quite another text")]
