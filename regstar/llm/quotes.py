@@ -26,9 +26,8 @@ def levels(text: str | None) -> list[str]:
         marks = MARKS.match(line).group()
         depth = marks.count(">")
         found.setdefault(depth, []).append(line[len(marks) :].removeprefix(" ") if depth else line)
-    if max(found):
-        found[0] = INTRODUCTION.sub("", "\n".join(found[0])).split("\n")
-    return ["\n".join(found.get(i, [])).strip() for i in range(max(found) + 1)]
+    passages = ["\n".join(found.get(i, [])) for i in range(max(found) + 1)]
+    return [*(INTRODUCTION.sub("", p).strip() for p in passages[:-1]), passages[-1].strip()]
 
 
 def _key(*passages: str) -> int | None:
@@ -38,8 +37,8 @@ def _key(*passages: str) -> int | None:
 
 
 def _latest_before(events: DataFrame) -> DataFrame:
-    """For every asking row of ``key, sent, id, asks``, the latest earlier row
-    with its key that doesn't ask, as ``id, parent``.
+    """For every asking row of ``key, sent, id, level, asks``, the latest earlier
+    row with its key that doesn't ask, as ``id, level, parent``.
 
     Time is cut into even ranges: the last row of each range is carried over to
     the next ones, so a key that very many messages share isn't sorted in one task.
@@ -58,7 +57,7 @@ def _latest_before(events: DataFrame) -> DataFrame:
     # A message's own passage comes after its question, so it never answers itself.
     inside = Window.partitionBy("key", "range").orderBy("sent", "id", F.desc("asks")).rowsBetween(*up_to_now)
     near = events.withColumn("near", F.max(F.when(~F.col("asks"), place)).over(inside)).filter("asks")
-    return near.join(carried, ["key", "range"], "left").select("id", F.coalesce("near.id", "before.id").alias("parent"))
+    return near.join(carried, ["key", "range"], "left").select("id", "level", F.coalesce("near.id", "before.id").alias("parent"))
 
 
 def first_of(links: DataFrame) -> DataFrame:
@@ -88,36 +87,42 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
 
     A quotation belongs to the latest earlier message with the same text that
     also quotes the same; failing that, to the latest with the same text.  Case
-    and white space don't matter.  Messages that quote nothing known start a
-    conversation of their own.
+    and white space don't matter.  Where the message answered is empty or
+    missing, the reply is linked to the nearest one of its deeper quotations that
+    is known.  Messages that quote nothing known start a conversation of their own.
     """
     rows = messages.select(F.col(id_col).cast("long").alias("id"), F.col(sent_col).cast("double").alias("sent"), F.col(text_col).alias("text"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[*levels(t), "", ""] for t in batch.column(2).to_pylist()]
-            keys = [
-                [_key(x[0], x[1]), _key(x[0]), _key(x[1], x[2]) if len(x) > 3 else None, _key(x[1])] for x in found
-            ]
-            columns = [pa.array(c, pa.int64()) for c in (zip(*keys) if keys else [[]] * 4)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([x[0] for x in found], pa.string()), *columns], ["id", "sent", "text", "pair", "own", "asks_pair", "asks_own"]
-            )
-
+            found = [[*levels(t), ""] for t in batch.column(2).to_pylist()]
+            asks = [[(i, _key(x[i], x[i + 1]), _key(x[i])) for i in range(1, len(x) - 1) if x[i]] for x in found]
+            yield pa.RecordBatch.from_arrays([
+                *batch.columns[:2], pa.array([x[0] for x in found], pa.string()), pa.array([_key(x[0], x[1]) for x in found], pa.int64()),
+                pa.array([_key(x[0]) for x in found], pa.int64()), pa.array(asks, quoted),
+            ], ["id", "sent", "text", "pair", "own", "asks"])
+
+    quoted = pa.list_(pa.struct({"level": pa.int32(), "pair": pa.int64(), "own": pa.int64()}))
     parsed = staged(rows.filter("id is not null and sent is not null").mapInArrow(
-        read, "id bigint, sent double, text string, pair bigint, own bigint, asks_pair bigint, asks_own bigint"
+        read, "id bigint, sent double, text string, pair bigint, own bigint, asks array<struct<level: int, pair: bigint, own: bigint>>"
     ), "messages")
 
-    def answered(asks: str, holds: str) -> DataFrame:
-        asking = parsed.select(F.col(asks).alias("key"), "sent", "id", F.lit(True).alias("asks"))
-        holding = parsed.select(F.col(holds).alias("key"), "sent", "id", F.lit(False).alias("asks"))
-        return _latest_before(asking.union(holding).filter("key is not null"))
-
-    links = staged(
-        answered("asks_pair", "pair").withColumnRenamed("parent", "exact")
-        .join(answered("asks_own", "own"), "id", "full").select("id", F.coalesce("exact", "parent").alias("reply_to")), "replies"
-    )
-    firsts = first_of(links.filter("reply_to is not null"))
+    def answered(asking: DataFrame) -> DataFrame:
+        def latest(key: str) -> DataFrame:
+            asks = asking.select(F.col(key).alias("key"), "sent", "id", "level", F.lit(True).alias("asks"))
+            holds = parsed.select(F.col(key).alias("key"), "sent", "id", F.lit(0).alias("level"), F.lit(False).alias("asks"))
+            return _latest_before(asks.union(holds).filter("key is not null"))
+
+        return latest("pair").withColumnRenamed("parent", "exact").join(latest("own"), ["id", "level"], "full").select(
+            "id", "level", F.coalesce("exact", "parent").alias("reply_to")
+        ).filter("reply_to is not null")
+
+    asking = parsed.select("id", "sent", F.inline("asks"))
+    direct = staged(answered(asking.filter("level = 1")).select("id", "reply_to"), "replies")
+    # Only replies whose first quotation leads nowhere are looked up by the deeper ones.
+    deeper = answered(asking.filter("level > 1").join(direct, "id", "left_anti"))
+    links = staged(direct.union(deeper.groupBy("id").agg(F.min_by("reply_to", "level"))), "all-replies")
+    firsts = first_of(links)
     in_order = Window.partitionBy("conversation_id").orderBy("sent", "id")
     return (
         parsed.join(links, "id", "left").join(firsts, "id", "left")

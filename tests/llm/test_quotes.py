@@ -31,5 +31,18 @@ def test_conversations(spark):
     assert found[12].text == "How are you?" and found[40].text == "" and len(found) == 14
 
 
+def test_answers_to_empty_and_missing_messages(spark):
+    rows = [
+        (1, 1, "Hello"), (2, 2, None), (3, 3, "Anyone?\n> \n>> Hello"),
+        # The two messages between aren't in the table.
+        (4, 4, "Yes\n> lost\n>> lost too\n>>> Anyone?\n>>>> \n>>>>> Hello"),
+        # Each quotation has its own introduction; the nearest known one counts.
+        (5, 5, "Good\nBo wrote:\n> Yes\n> Al wrote:\n>> lost\n>>> Hello"),
+    ]
+    table = spark.createDataFrame(rows, "message_id long, sent long, text string")
+    found = {r.message_id: (r.reply_to, r.conversation_id) for r in quotes.conversations(table).collect()}
+    assert found == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (3, 1), 5: (4, 1)}
+
+
 def test_no_messages(spark):
     assert quotes.conversations(spark.createDataFrame([], "message_id long, sent long, text string")).count() == 0
