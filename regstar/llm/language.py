@@ -122,14 +122,16 @@ def predict_languages(
 
 def in_learned_language(docs: DataFrame, learned: dict[str, np.ndarray], least: float, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text has letters and a cosine of ``least`` or
-    more with some learned language.  Texts don't leave their partition."""
+    more with some learned language.  Where nothing was learned, every text that
+    has a letter stays.  Texts don't leave their partition."""
     matrix = np.array(list(learned.values()), dtype=np.float64)
     place = docs.columns.index(text_col)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (profile(text.as_py()) if len(matrix) else None for text in batch.column(place))
-            yield batch.filter(pa.array([f is not None and bool((matrix @ f).max() >= least) for f in found], pa.bool_()))
+            found = (profile(text.as_py()) for text in batch.column(place))
+            likely = [f is not None and (not len(matrix) or bool((matrix @ f).max() >= least)) for f in found]
+            yield batch.filter(pa.array(likely, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 

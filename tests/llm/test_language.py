@@ -41,3 +41,10 @@ def test_odd_texts(spark):
     assert language.prototypes(nothing) == {}
     assert language.predict_languages(docs, {}).filter("lang_pred <> 'und'").count() == 0
     assert language.predict_languages(nothing, learned).count() == 0
+
+
+def test_texts_with_letters_stay_where_nothing_was_learned(spark):
+    rows = [(1, "the cat", None), (2, "12 34", None), (3, None, None), (4, "собака", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.in_learned_language(docs, language.prototypes(docs), 0.5)
+    assert sorted(r.doc_id for r in found.collect()) == [1, 4]
