@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar.llm import language, packing, phrases, pieces, simhash, suffixes, topk
+from regstar.llm import language, licenses, packing, phrases, pieces, simhash, suffixes, topk
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
@@ -65,3 +65,12 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in strings of 400 bytes that occur twice or more."""
     return suffixes.without_repeated_strings(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which license notices each document holds, and where their set phrases stand."""
+    found = licenses.find_notices(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_places").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrases", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
