@@ -355,7 +355,7 @@ def county_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_notice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     star = _star(spark, data_dir)
-    return Q.implausible_notice_dates(star.dated_notices, star.dim_companies)
+    return Q.implausible_notice_dates(star.dated_notices, star.dim_companies, counted=star.company_codes)
 
 
 def flatten_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -258,6 +258,6 @@ def raw_files_to_star(lines: DataFrame, raw: DataFrame, earlier: Star, base: str
         earlier.register_rows.select(companies.columns).unionByName(companies),
     )
     refresh_star(star, f"{base}/star")
-    notices = with_company_version(star.notice_candidates, star.dim_companies, "company_name")
+    notices = with_company_version(star.notice_candidates, star.dim_companies, "company_name", counted=star.company_codes)
     columns = [c for c in FACT_MTR_COLUMNS if not c.startswith("dim_")]
     return notices.where("dim_companies_id is not null").select(*columns[:2], "company_name", *columns[2:], "activity_area")

@@ -84,11 +84,20 @@ def terminated_companies(star: Star, as_of: dt.date | str | None = None) -> Data
 
 def avg_notice_duration(star: Star) -> DataFrame:
     """Mean days from start to end over notices with both dates."""
-    both = star.fact_mtr.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-    agg = both.agg(F.sum(_duration().cast("long")).alias("s"), F.count(F.lit(1)).alias("n"))
+    agg = _durations(star, star.dated_notices).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     return agg.select(ratio_half_up(F.col("s"), F.col("n")).alias("avg_notice_duration_days"))
 
 
+def _durations(star: Star, notices: DataFrame, *group: str) -> DataFrame:
+    """Count, sum, shortest and longest duration per (registry_code, *group) of known companies,
+    over notices with both dates."""
+    both = notices.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+    return star.of_known_companies(both.groupBy("registry_code", *group).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(_duration().cast("long")).alias("s"),
+        F.min(_duration()).alias("min_days"), F.max(_duration()).alias("max_days"),
+    ))
+
+
 def _latest_end(star: Star) -> DataFrame:
     open_end = F.lit(dt.date(9999, 12, 31))
     end = F.when(F.col("end_kind") == "open", open_end).when(F.col("end_kind") == "dated", F.col("valid_to"))
@@ -213,11 +222,16 @@ def approx_distinct_companies_by_sector(star: Star, rsd: float = 0.01) -> DataFr
 
 
 def approx_duration_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of durations per activity area."""
-    both = star.fact_mtr_wide.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-    agg = both.groupBy("activity_area").agg(
+    """Approximate median and 90th percentile of durations per activity area.
+
+    A company's equal durations come to the company join as one row with their count.
+    """
+    both = star.notice_candidates.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
+    equal = _per_company(star, both, "activity_area", _duration().alias("days"))
+    each = equal.select("activity_area", F.explode(F.array_repeat("days", F.col("n").cast("int"))).alias("days"))
+    agg = each.groupBy("activity_area").agg(
         F.count(F.lit(1)).alias("notice_count"),
-        F.percentile_approx(_duration(), [0.5, 0.9], accuracy).alias("q"),
+        F.percentile_approx("days", [0.5, 0.9], accuracy).alias("q"),
     )
     return agg.select(
         "activity_area", "notice_count",
@@ -227,12 +241,9 @@ def approx_duration_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
 
 def notice_duration_by_sector(star: Star) -> DataFrame:
     """Count, mean, shortest and longest duration per activity area."""
-    both = star.fact_mtr_wide.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull())
-    agg = both.groupBy("activity_area").agg(
-        F.count(F.lit(1)).alias("notice_count"),
-        F.sum(_duration().cast("long")).alias("s"),
-        F.min(_duration()).alias("min_days"),
-        F.max(_duration()).alias("max_days"),
+    agg = _durations(star, star.notice_candidates, "activity_area").groupBy("activity_area").agg(
+        F.sum("n").alias("notice_count"), F.sum("s").alias("s"),
+        F.min("min_days").alias("min_days"), F.max("max_days").alias("max_days"),
     )
     return agg.select(
         "activity_area", "notice_count", ratio_half_up(F.col("s"), F.col("notice_count")).alias("avg_days"),
@@ -264,18 +275,20 @@ def active_notices_monthly(
     """
     lo = F.lit(first_month_end).cast("date")
     hi = F.lit(last_month_end).cast("date")
-    f = star.fact_mtr_wide.where(
+    f = star.notice_candidates.where(
         F.col("valid_from").isNotNull() & F.col("end_kind").isin("open", "dated")
     )
     first = F.greatest(month_end_on_or_after(F.col("valid_from")), lo)
     last_end = F.when(F.col("end_kind") == "open", hi).otherwise(month_end_on_or_before(F.col("valid_to")))
     last = F.least(last_end, hi)
-    spans = f.select("activity_area", first.alias("first"), last.alias("last")).where(F.col("first") <= F.col("last"))
+    spans = f.select("registry_code", "activity_area", first.alias("first"), last.alias("last"))
+    # A company's notices over the same months come to the company join as one row.
+    spans = _per_company(star, spans.where(F.col("first") <= F.col("last")), "activity_area", "first", "last")
     events = spans.select(
         "activity_area",
         F.explode(F.array(
-            F.struct(F.col("first").alias("m"), F.lit(1).alias("delta")),
-            F.struct(F.last_day(F.add_months(F.col("last"), 1)).alias("m"), F.lit(-1).alias("delta")),
+            F.struct(F.col("first").alias("m"), F.col("n").alias("delta")),
+            F.struct(F.last_day(F.add_months(F.col("last"), 1)).alias("m"), (-F.col("n")).alias("delta")),
         )).alias("e"),
     ).select("activity_area", "e.m", "e.delta")
     changes = events.groupBy("activity_area", "m").agg(F.sum("delta").alias("delta"))
@@ -371,7 +384,7 @@ def companies_as_of(star: Star, as_of: dt.datetime | str) -> DataFrame:
 def flatten_star(star: Star) -> DataFrame:
     """Every notice with its activity, its company at that time and the company's current state."""
     company = ["company_name", "vat_code", "initial_registration_date", "normalized_address"]
-    notices = with_company_version(star.notice_candidates, star.dim_companies, *company)
+    notices = with_company_version(star.notice_candidates, star.dim_companies, *company, counted=star.company_codes)
     states = star.fact_companies_wide.join(star.dim_status.select("status_code", "status_name"), "status_code", "left")
     state = ["legal_form", "legal_form_subtype", "status_code", "status_name"]
     known = notices.where(F.col("dim_companies_id").isNotNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regstar.functions.dates import dated_end, end_kind, parse_date_text
 from regstar.functions.keys import surrogate_key
 from regstar.functions.text import is_missing, nfc, normalize_area, strip_ws, trim_to_null
-from regstar.operators.joins import lookup_join
+from regstar.operators.joins import lookup_join, spread_join
 from regstar.sources.exports import NOTICE_FIELDS
 
 PAYLOAD = [c for c in NOTICE_FIELDS if c != "number"]
@@ -135,27 +135,37 @@ def version_at(versions: Column, at: Column) -> Column:
     )
 
 
-def with_company_version(rows: DataFrame, versions: DataFrame, *attributes: str) -> DataFrame:
+def company_codes(keyed: DataFrame) -> DataFrame:
+    """The registry code of every export row: one narrow column to count companies in."""
+    return keyed.select(strip_ws("registrikood").alias("registry_code"))
+
+
+def with_company_version(
+    rows: DataFrame, versions: DataFrame, *attributes: str, counted: DataFrame | None = None
+) -> DataFrame:
     """Rows with the id and ``attributes`` of their company's version in force at ``valid_from``.
 
-    Rows of a company without any version keep a NULL ``dim_companies_id``.
+    Rows of a company without any version keep a NULL ``dim_companies_id``.  A company
+    that holds a large share of all notices is spread over several tasks; ``counted``
+    may name a cheaper table to find such companies in.
     """
     at = F.col("valid_from").cast("timestamp_ntz")
-    joined = rows.join(version_ranges(versions, *attributes), "registry_code", "left")
+    joined = spread_join(rows, version_ranges(versions, *attributes), "registry_code", counted)
     found = joined.withColumn("version", version_at(F.col("versions"), at))
     return found.select(
         *rows.columns, F.col("version.id").alias("dim_companies_id"), *[f"version.{a}" for a in attributes]
     )
 
 
-def notice_facts(candidates: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def notice_facts(
+    candidates: DataFrame, versions: DataFrame, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The notice fact and the notices rejected for an unknown company.
 
-    The join is many-to-one (one version array per code), so the hot company
-    of the notices meets a single row; adaptive execution splits its skewed
-    partition.  No notice is paired with more than its own code's versions.
+    The join is many-to-one (one version array per code), so no notice is paired
+    with more than its own code's versions.
     """
-    joined = with_company_version(candidates, versions)
+    joined = with_company_version(candidates, versions, counted=counted)
     known = F.col("dim_companies_id").isNotNull()
     facts = joined.where(known).select(
         "mtr_registry_code", "registry_code", "dim_companies_id",

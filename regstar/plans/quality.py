@@ -162,14 +162,15 @@ def activity_area_variants(current: DataFrame) -> DataFrame:
 
 
 def implausible_notice_dates(
-    notices: DataFrame, versions: DataFrame, first_year: int = DIM_DATE_START.year, last_year: int = DIM_DATE_END.year
+    notices: DataFrame, versions: DataFrame, first_year: int = DIM_DATE_START.year, last_year: int = DIM_DATE_END.year,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row per notice and problem with its dates.
 
     The calendar must hold both dates, the end may not precede the start, and the start
     may not precede the company's first registration.  Missing dates are no problem.
     """
-    dated = with_company_version(notices, versions, "initial_registration_date").where(
+    dated = with_company_version(notices, versions, "initial_registration_date", counted=counted).where(
         F.col("dim_companies_id").isNotNull()
     ).withColumn("registration_date", F.col("initial_registration_date").cast("date"))
     start, end = F.col("valid_from"), F.col("valid_to")

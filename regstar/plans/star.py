@@ -106,6 +106,11 @@ class Star:
     def current_exports(self) -> DataFrame:
         return current_rows(self.exports)
 
+    @property
+    def company_codes(self) -> DataFrame:
+        """The registry code of every current export row, to find companies with very many notices."""
+        return N.company_codes(N.keyed_rows(self.current_exports))
+
     @cached_property
     def listings(self) -> DataFrame:
         return N.latest_listings(N.keyed_rows(self.current_exports))
@@ -126,7 +131,7 @@ class Star:
 
     @cached_property
     def _facts(self) -> tuple[DataFrame, DataFrame]:
-        return N.notice_facts(self.notice_candidates, self.dim_companies)
+        return N.notice_facts(self.notice_candidates, self.dim_companies, self.company_codes)
 
     @property
     def fact_mtr_wide(self) -> DataFrame:
