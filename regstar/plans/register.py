@@ -26,6 +26,12 @@ DIM_COMPANY_COLUMNS = [
     "valid_from", "valid_to", "normalized_address", "postal_code", "adr_id",
 ]
 
+# The stored company dimension.
+DIM_COMPANY_FIELDS = (
+    "id bigint, registry_code string, company_name string, vat_code string, initial_registration_date timestamp_ntz, "
+    "valid_from timestamp_ntz, valid_to timestamp_ntz, normalized_address string, postal_code string, adr_id string"
+)
+
 
 def clean_register(rows: DataFrame) -> DataFrame:
     """Every register field with quotes deleted, whitespace trimmed, '' as NULL.
