@@ -79,7 +79,7 @@ def write_clean_csv(clean: DataFrame, path: str) -> None:
         clean.sortWithinPartitions("file_name", "line_no").drop("line_no").write.mode("overwrite")
         .partitionBy("file_name")
         .option("sep", ";").option("header", True).option("escape", '"')
-        .option("emptyValue", "").option("encoding", "UTF-8")
+        .option("emptyValue", "").option("encoding", "UTF-8").option("lineSep", "\n")
         .csv(path)
     )
 
@@ -126,13 +126,12 @@ def load_register_seed(lines: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
-def load_company_register(lines: DataFrame) -> DataFrame:
-    """Typed company rows, columns matched to each file's header by name.
+def named_register_cells(lines: DataFrame) -> DataFrame:
+    """Cleaned company rows, columns matched to each file's header by name.
 
     Every file's header (one row per file) is joined to its data lines, and
     each declared column takes the cell at the position its name holds in
-    that header, NULL when the header lacks it.  The first entry date becomes
-    a date; all other columns stay text, so codes keep leading zeros.
+    that header, NULL when it is empty or the header lacks it.
     """
     cells = register_cells(lines)
     data = cells.where(F.col("line_no") > 1)
@@ -144,8 +143,18 @@ def load_company_register(lines: DataFrame) -> DataFrame:
         cell = F.when(pos > 0, F.element_at(F.col("cells"), F.greatest(pos, F.lit(1))))
         return F.when(cell != "", cell)
 
-    out = joined.select("file_name", "line_no", *[by_name(c).alias(c) for c in REGISTER_FIELDS])
-    return out.withColumn("ettevotja_esmakande_kpv", parse_date_text("ettevotja_esmakande_kpv"))
+    return joined.select("file_name", "line_no", *[by_name(c).alias(c) for c in REGISTER_FIELDS])
+
+
+def typed_companies(named: DataFrame) -> DataFrame:
+    """Company rows with the first entry date as a date; all other columns stay
+    text, so codes keep leading zeros."""
+    return named.withColumn("ettevotja_esmakande_kpv", parse_date_text("ettevotja_esmakande_kpv"))
+
+
+def load_company_register(lines: DataFrame) -> DataFrame:
+    """Typed company rows of raw register lines, matched to each file's header by name."""
+    return typed_companies(named_register_cells(lines))
 
 
 def append_company_register(rows: DataFrame, path: str) -> None:
@@ -156,8 +165,9 @@ def append_company_register(rows: DataFrame, path: str) -> None:
 
 # --------------------------------------------------------------- notice lines
 def notice_lines(raw: DataFrame) -> DataFrame:
-    """Raw notice lines decoded from windows-1257, split and counted."""
-    decoded = raw.select("file_name", "line_no", decode_cp1257("raw").alias("line"))
+    """Raw notice lines split and counted; bytes are decoded from windows-1257, text is taken as it is."""
+    line = F.col("line") if "line" in raw.columns else decode_cp1257("raw")
+    decoded = raw.select("file_name", "line_no", line.alias("line"))
     return decoded.withColumn("fields", split_fields("line")).withColumn("field_count", F.size("fields"))
 
 
@@ -218,7 +228,7 @@ def write_notice_snapshots(valid: DataFrame, path: str) -> None:
     (
         out.sortWithinPartitions("file_name", "line_no").drop("file_name", "line_no")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot").option("header", True).option("escape", '"')
+        .partitionBy("snapshot").option("header", True).option("escape", '"').option("lineSep", "\n")
         # Cells keep their text, spaces at either end included.
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -126,12 +126,20 @@ class SnapshotMissing(FileNotFoundError):
     """No validated notice snapshot exists for the requested day."""
 
 
+def _snapshot_reader(spark: SparkSession) -> DataFrameReader:
+    """Cells may hold line breaks of any kind; only a line feed outside quotes ends a row.
+
+    Snapshots are stored in several files each, which are read side by side.
+    """
+    return spark.read.options(header=True, escape='"', lineSep="\n", multiLine=True)
+
+
 def read_notice_snapshot(spark: SparkSession, snapshots_dir: str, day: str) -> DataFrame:
     """The validated snapshot ``MTR_<day>.csv`` written by the validation job;
     raises :class:`SnapshotMissing` when that day has none."""
     name = f"MTR_{day}.csv"
     try:
-        df = spark.read.option("header", True).option("escape", '"').csv(f"{snapshots_dir}/snapshot={name}")
+        df = _snapshot_reader(spark).csv(f"{snapshots_dir}/snapshot={name}")
         df.schema
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
@@ -143,7 +151,7 @@ def read_notice_snapshot(spark: SparkSession, snapshots_dir: str, day: str) -> D
 def read_notice_snapshots(spark: SparkSession, snapshots_dir: str) -> DataFrame:
     """All validated snapshots in a folder, each row with its ``snapshot``."""
     fields = StructType([StructField(c, StringType()) for c in [*NOTICE_FIELDS, "snapshot"]])
-    return spark.read.schema(fields).option("header", True).option("escape", '"').csv(snapshots_dir)
+    return _snapshot_reader(spark).schema(fields).csv(snapshots_dir)
 
 
 def read_clean_register_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -151,5 +159,5 @@ def read_clean_register_csv(spark: SparkSession, path: str) -> DataFrame:
     strings, keeping empty cells as empty strings."""
     return (
         spark.read.option("sep", ";").option("header", True).option("quote", '"').option("escape", '"')
-        .option("emptyValue", "").option("inferSchema", False).csv(path)
+        .option("emptyValue", "").option("inferSchema", False).option("lineSep", "\n").option("multiLine", True).csv(path)
     )
