@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DIMENSIONS = 1024
-# Letters whose code points differ by a multiple of this share a vector; the
-# Latin, Greek and Cyrillic lower-case letters don't.
+DIMENSIONS = 2048
+# One slot stands for all that is no letter.  Letters whose code points differ by a
+# multiple of the others share a vector; the Latin, Greek and Cyrillic lower-case letters don't.
 LETTER_SLOTS = 1024
 SAMPLE_PER_LANGUAGE = 2_000
 UNDETERMINED = "und"
@@ -25,7 +25,7 @@ GRAM_CHUNK = 1 << 13
 def _letters() -> np.ndarray:
     """For every code point, its letter slot, or 0 for what isn't a letter."""
     alpha = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool)
-    return np.where(alpha, np.arange(0x110000) % LETTER_SLOTS, 0).astype(np.uint32)
+    return np.where(alpha, 1 + np.arange(0x110000) % (LETTER_SLOTS - 1), 0).astype(np.uint32)
 
 
 @cache

@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 from regstar.llm.hashing import FIRST, SECOND, marks, rolling
 from regstar.llm.shards import dealt
 from regstar.llm.staging import staged
+from regstar.operators.joins import lookup_join
 
 WINDOW = 20
 # Words of the phrases that automata look for.  Every window holds one whose
@@ -200,7 +201,7 @@ def without_repeats(
     windows = found.select("id", "row", F.inline(F.arrays_zip("a", "b", "start")))
     earlier_first = Window.partitionBy("a", "b").orderBy(F.asc_nulls_last("id"), "row", "start")
     later = windows.withColumn("place", F.row_number().over(earlier_first)).filter("place > 1")
-    later = later.groupBy("row").agg(F.collect_list("start").alias("later"))
+    later = staged(later.groupBy("row").agg(F.collect_list("start").alias("later")), "later-windows")
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +215,8 @@ def without_repeats(
             columns = [pa.array([d[i] for d in done], k) for i, k in enumerate((pa.int64(), pa.string(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([ids, n_words, *columns, carried], ["id", "n_words", "n_removed", "kept_sha256", "kept", "others"])
 
-    waiting = found.filter("text is not null").join(later, "row", "left")
+    # Few texts hold such windows, so as a rule the others' need not be shuffled.
+    waiting = lookup_join(found.filter("text is not null"), later, "row", "left")
     changed = waiting.select("id", "n_words", "text", "gone", "later", "others").mapInArrow(removed, with_others(result))
     done = found.filter("text is null").select(*changed.columns).unionByName(changed).withColumn("kept", F.col("kept").cast("string"))
     return (done if others else done.drop("others")).withColumnRenamed("id", id_col)

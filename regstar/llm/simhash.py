@@ -8,6 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,10 +132,15 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``docs`` with exactly one row of each group of near duplicates.
 
     The row of smallest id stays.  Of rows that share it, one does; a row
-    without an id only does if no row of its group has one.
+    without an id only does if no row of its group has one.  ``docs`` is stored first,
+    unless it is a table read from files as it is.
     """
-    # Rows are numbered once and stored, since their ids may repeat or be null.
-    numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    # Ids may repeat or be null, so a row is known by its place in the stored files.
+    at = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("index")).alias("row")
+    try:
+        numbered = docs.select(F.struct("*").alias("doc"), at)
+    except AnalysisException:
+        numbered = staged(docs, "documents").select(F.struct("*").alias("doc"), at)
     doc_id = F.col("doc")[id_col]
     place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
     groups = near_duplicates(numbered.select(place.alias("place"), F.col("doc")[text_col].alias("text")), "place", "text")

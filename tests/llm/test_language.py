@@ -20,7 +20,7 @@ def test_bundle_adds_bound_letter_vectors():
     """The profile equals a sum over trigrams written out one by one."""
     first, second, third = language._vectors()
     total = np.zeros(language.DIMENSIONS)
-    padded = [0, *(ord(c) % 1024 for c in "ab"), 0, *(ord(c) % 1024 for c in "ça"), 0]
+    padded = [0, *(1 + ord(c) % 1023 for c in "ab"), 0, *(1 + ord(c) % 1023 for c in "ça"), 0]
     for a, b, c in zip(padded, padded[1:], padded[2:]):
         total += first[a].astype(int) * second[b] * third[c]
     assert np.allclose(language.profile("  AB, 7 ça!"), total / np.linalg.norm(total))
@@ -48,3 +48,9 @@ def test_texts_with_letters_stay_where_nothing_was_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = language.in_learned_language(docs, language.prototypes(docs), 0.5)
     assert sorted(r.doc_id for r in found.collect()) == [1, 4]
+
+
+def test_every_letter_counts():
+    """Also those whose code point is a multiple of 1,024, such as these three."""
+    assert all(language.profile(c) is not None for c in "가က一")
+    assert language.profile("1, 2!") is None
