@@ -15,8 +15,9 @@ from regstar.llm.staging import staged
 from regstar.llm.tokens import tokenizer_path
 from regstar.session import read_table
 
-# A text less like every learned language than this is in none of them.
-MIN_LIKENESS = 0.02
+# A text less like every learned language than this is in none of them.  Texts in
+# other scripts reach about 0.08 by chance, held-out texts of a few words at least 0.14.
+MIN_LIKENESS = 0.1
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
