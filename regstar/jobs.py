@@ -10,6 +10,7 @@ lost executor costs only the running step.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,12 @@ from regstar.plans.integrity import impossible_calendar_days
 from regstar.plans.notices import FACT_MTR_COLUMNS, with_company_version
 from regstar.plans.star import Star
 from regstar.sources.exports import NOTICE_FIELDS, REGISTER_FIELDS, latest_deliveries, read_notice_snapshots
+from regstar.tables import Tables
+
+
+def new_folder(base: str, name: str) -> str:
+    """A folder for one run, under ``base/name``."""
+    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
 def clean_register_export(lines: DataFrame, out: str) -> DataFrame:
@@ -55,28 +62,31 @@ def validate_notice_export(raw: DataFrame, out: str) -> DataFrame:
     return I.validation_rejects(raw)
 
 
-def load_bronze(exports: DataFrame, bronze_path: str, run_date: dt.date) -> DataFrame:
+def load_bronze(exports: DataFrame, tables: Tables, run_date: dt.date) -> DataFrame:
     """Load the latest delivery of every file into bronze, replacing only those
     files' partitions, and return the load log stamped with ``run_date``."""
-    bronze = I.load_bronze_notices(exports)
-    loaded = [r.source_file for r in latest_deliveries(exports).select("source_file").collect()]
-    I.write_bronze(bronze, bronze_path, loaded)
+    path = new_folder(tables.base, "bronze")
+    I.write_bronze(I.load_bronze_notices(exports), path)
+    loaded = {("bronze", r.source_file): None for r in latest_deliveries(exports).select("source_file").collect()}
+    tables.switch(loaded | tables.parts_under("bronze", path))
     return I.bronze_load_log(exports, run_date)
 
 
+def build_silver(tables: Tables) -> DataFrame:
+    """Replace silver with what bronze holds now, and return it."""
+    tables.switch({"silver": tables.write("silver", I.build_silver_notices(tables.read("bronze")))})
+    return tables.read("silver")
+
+
 def weekly_refresh(spark: SparkSession, exports: DataFrame, base: str, run_date: dt.date) -> DataFrame:
     """Bronze load, silver rebuild and the three silver tests, in one run.
 
-    Bronze goes to ``base/bronze``, the load log is appended to
-    ``base/load_log`` and silver replaces ``base/silver``.  Returns the
-    test report; failing tests are reported, not raised.
+    The tables ``bronze`` and ``silver`` are kept under ``base``, and the load log is
+    appended to ``base/load_log``.  Returns the test report; failing tests are reported, not raised.
     """
-    log = load_bronze(exports, f"{base}/bronze", run_date)
-    log.write.mode("append").parquet(f"{base}/load_log")
-    bronze = spark.read.parquet(f"{base}/bronze")
-    I.build_silver_notices(bronze).write.mode("overwrite").parquet(f"{base}/silver")
-    silver = spark.read.parquet(f"{base}/silver")
-    return I.silver_tests(silver)
+    tables = Tables(spark, base)
+    load_bronze(exports, tables, run_date).write.mode("append").parquet(f"{base}/load_log")
+    return I.silver_tests(build_silver(tables))
 
 
 # The stored star's tables that follow the exports, with their natural keys.
@@ -91,13 +101,13 @@ STAR_KEYS = {
 
 
 def refresh_star(star: Star, base: str) -> DataFrame:
-    """Write all five dimensions and both facts under ``base`` in one run, plus
-    the notices and register rows the build rejected, and return the row
-    count of every table written.
+    """Write all five dimensions and both facts in one run, plus the notices and
+    register rows the build rejected, and return the row count of every table.
 
-    Over a star that ``base`` already holds, legal forms, statuses and activities
-    keep their members and only grow; the other tables are replaced.  Ids are
-    computed from natural keys, so whatever stays keeps its id.
+    The tables are kept under ``base``.  Legal forms, statuses and activities keep their
+    members and only grow; the other tables are replaced.  Ids are computed from natural
+    keys, so whatever stays keeps its id.  All tables switch together at the end, so a run
+    that stops before leaves the earlier star.
 
     The per-snapshot register states and the accepted notice listings feed
     several tables, so they are written first and read back: every later
@@ -106,40 +116,32 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     dimension.
     """
     spark = star.exports.sparkSession
+    tables, run = Tables(spark, base), new_folder(base, "_staging")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{base}/_staging/{name}")
-        return spark.read.parquet(f"{base}/_staging/{name}")
+        df.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
 
     star.__dict__["register_states"] = stage("register_states", star.register_states)
     star.__dict__["notice_candidates"] = stage("notice_candidates", star.notice_candidates)
-    written: list[str] = []
+    places: dict = {}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
-        written.append(name)
-        return spark.read.parquet(f"{base}/{name}")
+        places[name] = tables.write(name, df)
+        return spark.read.parquet(places[name])
 
-    dims = write("dim_companies", star.dim_companies)
-    conflicts = write("dim_companies_conflicts", star.company_conflicts)
-    star.__dict__["_versions"] = (dims, conflicts)
+    star.__dict__["_versions"] = (
+        write("dim_companies", star.dim_companies), write("dim_companies_conflicts", star.company_conflicts)
+    )
     for name, members in (("dim_legal", star.dim_legal), ("dim_status", star.dim_status), ("dim_activity", star.dim_activity)):
-        append_new_members(members, f"{base}/{name}", STAR_KEYS[name])
-        written.append(name)
+        places[name, run.rsplit("/", 1)[1]] = tables.new_members(name, members, STAR_KEYS[name])
     if not impossible_calendar_days(write("dim_date", star.dim_date())).isEmpty():
         raise ValueError("the calendar dimension holds days out of range")
     write("fact_mtr", star.fact_mtr)
     write("fact_mtr_rejects", star.notice_rejects)
     write("fact_companies", star.fact_companies)
-    counts = [
-        spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in written
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    tables.switch(places)
+    return tables.counts([p if isinstance(p, str) else p[0] for p in places])
 
 
 def append_new_members(members: DataFrame, path: str, natural_key: list[str]) -> DataFrame:
@@ -164,15 +166,15 @@ def append_new_members(members: DataFrame, path: str, natural_key: list[str]) ->
     return spark.read.parquet(path)
 
 
-def star_keys(spark: SparkSession, base: str) -> DataFrame:
-    """``table_name, key``: a digest of every natural key that the star under ``base`` holds."""
-    tables = [
-        spark.read.parquet(f"{base}/{name}").select(
+def star_keys(tables: Tables) -> DataFrame:
+    """``table_name, key``: a digest of every natural key that the stored star holds."""
+    found = [
+        tables.read(name).select(
             F.lit(name).alias("table_name"), F.sha2(F.to_json(F.struct(*keys)), 256).alias("key")
         )
         for name, keys in STAR_KEYS.items()
     ]
-    return reduce(DataFrame.unionByName, tables).distinct()
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def refresh_stored_star(star: Star, base: str, report: str) -> DataFrame:
@@ -182,10 +184,10 @@ def refresh_stored_star(star: Star, base: str, report: str) -> DataFrame:
     ``report`` is a new folder; the keys held before are kept there.
     """
     spark = star.exports.sparkSession
-    star_keys(spark, base).write.parquet(f"{report}/keys_before")
+    star_keys(Tables(spark, base)).write.parquet(f"{report}/keys_before")
     refresh_star(star, base)
     before = spark.read.parquet(f"{report}/keys_before").withColumns({"old": F.lit(1), "new": F.lit(0)})
-    after = star_keys(spark, base).withColumns({"old": F.lit(0), "new": F.lit(1)})
+    after = star_keys(Tables(spark, base)).withColumns({"old": F.lit(0), "new": F.lit(1)})
     keys = before.unionByName(after).groupBy("table_name", "key").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     counts = keys.groupBy("table_name").agg(
         F.sum("old").alias("first_count"), F.sum("new").alias("final_count"),
@@ -232,7 +234,7 @@ def raw_files_to_silver(raw: DataFrame, base: str, run_date: dt.date) -> DataFra
         {"delivery": F.lit(1), "received_at": F.lit(run_date).cast("timestamp_ntz")}
     )
     _stored(weekly_refresh(raw.sparkSession, exports, base, run_date), f"{base}/silver_tests")
-    return raw.sparkSession.read.parquet(f"{base}/silver")
+    return Tables(raw.sparkSession, base).read("silver")
 
 
 def raw_files_to_star(lines: DataFrame, raw: DataFrame, earlier: Star, base: str) -> DataFrame:

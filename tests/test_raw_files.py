@@ -12,6 +12,7 @@ from regstar.plans import ingest as I
 from regstar.plans.quality import recovered_registry_codes
 from regstar.plans.star import Star
 from regstar.sources.exports import NOTICE_FIELDS, notice_exports, notice_raw_lines, register_snapshots
+from regstar.tables import Tables
 from tests.brute import missing
 
 QUOTE = '"'
@@ -92,7 +93,7 @@ def test_stored_star_keeps_ids_and_members(spark, odd_dir, scratch_dir):
     early = Star(*(t.where("received_at < '2024-09-10'") for t in (everything.exports, everything.register_rows)))
     for name in ("dim_legal", "dim_status", "dim_activity"):
         first, last = ({r.id for r in getattr(s, name).collect()} for s in (early, everything))
-        stored = [r.id for r in spark.read.parquet(f"{scratch_dir}/{name}").collect()]
+        stored = [r.id for r in Tables(spark, scratch_dir).read(name).collect()]
         assert len(stored) == len(set(stored)) and set(stored) == first | last
         assert report[name].removed_count == 0 and report[name].first_count == len(first)
     assert report["fact_mtr"].final_count == everything.fact_mtr.count()
@@ -101,7 +102,7 @@ def test_stored_star_keeps_ids_and_members(spark, odd_dir, scratch_dir):
 
 def test_raw_files_join_the_star_as_its_newest_data(spark, small_dir, scratch_dir):
     got = {r.mtr_registry_code: r for r in api.raw_files_to_star(spark, small_dir, scratch_dir).collect()}
-    stored = {r.mtr_registry_code for r in spark.read.parquet(f"{scratch_dir}/star/fact_mtr").collect()}
+    stored = {r.mtr_registry_code for r in Tables(spark, f"{scratch_dir}/star").read("fact_mtr").collect()}
     assert set(got) == stored
     newest = defaultdict(set)
     for r in I.validate_notice_export(notice_raw_lines(spark, small_dir)).collect():
