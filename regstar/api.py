@@ -18,8 +18,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regstar import jobs
+from regstar import jobs, weekly
 from regstar.plans import analytics as A
+from regstar.plans import coverage as C
 from regstar.plans import history as H
 from regstar.plans import integrity as S
 from regstar.plans import ingest as I
@@ -30,6 +31,7 @@ from regstar.session import run_dir
 from regstar.plans.register import DIM_COMPANY_COLUMNS
 from regstar.sources.exports import notice_exports, notice_raw_lines, register_lines, register_snapshots
 from regstar.streaming.register import merge_new_snapshots
+from regstar.tables import Tables
 
 # Fixed reporting day: the day after the last monthly register snapshot.
 REPORT_DAY = dt.date(2024, 10, 1)
@@ -397,3 +399,45 @@ def refresh_stored_star(
     early = F.col("received_at") < F.lit(first_until.isoformat(" ")).cast("timestamp_ntz")
     jobs.refresh_star(Star(everything.exports.where(early), everything.register_rows.where(early)), base)
     return jobs.refresh_stored_star(everything, base, run_dir(spark, "stored_star_report"))
+
+
+# ------------------------------------------------------------- weekly operation
+def catch_up_weekly_runs(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Catch up on all weekly runs and return their log.
+
+    This takes two sittings: the first ends after four steps, between bronze and silver of
+    the second run, and the second goes on from there.
+    """
+    tables = Tables(spark, base or run_dir(spark, "weekly_runs"))
+    weekly.catch_up(notice_exports(spark, data_dir), tables, max_steps=4)
+    return weekly.catch_up(notice_exports(spark, data_dir), tables)
+
+
+def withdraw_export(
+    spark: SparkSession, data_dir: str, source_file: str = "MTR_2024-09-29.csv", base: str | None = None
+) -> DataFrame:
+    """Store bronze, silver and the star, take one notice file back out and return the notices that changed."""
+    star, tables = _star(spark, data_dir), Tables(spark, base or run_dir(spark, "withdraw_export"))
+    jobs.load_bronze(star.exports, tables, dt.date.today())
+    jobs.build_silver(tables)
+    tables.switch(jobs.write_star(star, tables))
+    return weekly.withdraw_export(_star(spark, data_dir), source_file, tables)
+
+
+# ------------------------------------------------------------ whole companies
+def kpis_by_slice(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_DAY, path: str | None = None
+) -> DataFrame:
+    """Write both KPIs of every slice as a table, by default to a new folder, and return it."""
+    path = path or run_dir(spark, "kpis_by_slice")
+    C.kpis_by_slice(_star(spark, data_dir), as_of).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def activity_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.activity_periods(_star(spark, data_dir))
+
+
+def company_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the documents of all companies, by default to a new folder, and return them."""
+    return C.write_documents(C.company_documents(_star(spark, data_dir)), path or run_dir(spark, "company_documents"))

@@ -101,13 +101,22 @@ STAR_KEYS = {
 
 
 def refresh_star(star: Star, base: str) -> DataFrame:
+    """Replace the star kept under ``base`` and return the row count of every table.
+
+    All tables switch together at the end, so a run that stops before leaves the earlier star.
+    """
+    tables = Tables(star.exports.sparkSession, base)
+    places = write_star(star, tables)
+    tables.switch(places)
+    return tables.counts([p if isinstance(p, str) else p[0] for p in places])
+
+
+def write_star(star: Star, tables: Tables) -> dict:
     """Write all five dimensions and both facts in one run, plus the notices and
-    register rows the build rejected, and return the row count of every table.
+    register rows the build rejected, and return the folders to switch to.
 
-    The tables are kept under ``base``.  Legal forms, statuses and activities keep their
-    members and only grow; the other tables are replaced.  Ids are computed from natural
-    keys, so whatever stays keeps its id.  All tables switch together at the end, so a run
-    that stops before leaves the earlier star.
+    Legal forms, statuses and activities keep their members and only grow; the other
+    tables are replaced.  Ids are computed from natural keys, so whatever stays keeps its id.
 
     The per-snapshot register states and the accepted notice listings feed
     several tables, so they are written first and read back: every later
@@ -115,8 +124,7 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     back to the raw exports.  The facts are built from the stored company
     dimension.
     """
-    spark = star.exports.sparkSession
-    tables, run = Tables(spark, base), new_folder(base, "_staging")
+    spark, run = tables.spark, new_folder(tables.base, "_staging")
 
     def stage(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{run}/{name}")
@@ -140,8 +148,7 @@ def refresh_star(star: Star, base: str) -> DataFrame:
     write("fact_mtr", star.fact_mtr)
     write("fact_mtr_rejects", star.notice_rejects)
     write("fact_companies", star.fact_companies)
-    tables.switch(places)
-    return tables.counts([p if isinstance(p, str) else p[0] for p in places])
+    return places
 
 
 def append_new_members(members: DataFrame, path: str, natural_key: list[str]) -> DataFrame:
