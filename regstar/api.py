@@ -316,7 +316,10 @@ def notice_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- star jobs
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.star_integrity_checks(_star(spark, data_dir))
+    """Store the star under a new folder of the shared storage and check its declared keys there."""
+    tables = Tables(spark, run_dir(spark, "star_integrity"))
+    tables.switch(jobs.write_star(_star(spark, data_dir), tables))
+    return S.star_integrity_checks(tables.read)
 
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:

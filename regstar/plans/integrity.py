@@ -1,19 +1,43 @@
 """Declared-key checks over the star schema.
 
-Each check is one aggregation or one join and yields a single count, so all
-of them together are a union of one-row results.  Foreign keys are checked
-with a left anti join against the dimension's distinct ids: the fact side
-is shuffled once by its key (or the dimension is broadcast when adaptive
-execution sees that it is small), and no row is ever paired with more than
-one dimension row.
+The rules are data.  Each table is grouped once, by its key, which gives all counts
+about its own rows.  Each foreign key takes one join of its distinct values with
+their dimension, so a member that very many rows name comes to that as one row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regstar.plans.star import Star
+
+class Rules(NamedTuple):
+    """What holds for a table: its unique key, columns that are never null, and for each
+    foreign key the dimension whose ids it holds.  Names are those of the checks."""
+
+    key: str
+    required: dict[str, str] = {}
+    foreign: dict[str, tuple[str, str]] = {}
+
+
+RULES = {
+    "fact_mtr": Rules("mtr_registry_code", foreign={
+        "fk_fact_mtr_company": ("dim_companies_id", "dim_companies"), "fk_fact_mtr_activity": ("dim_activity_id", "dim_activity"),
+    }),
+    "fact_companies": Rules("fact_company_id", foreign={
+        "fk_fact_companies_company": ("dim_companies_id", "dim_companies"),
+        "fk_fact_companies_legal": ("dim_legal_form_id", "dim_legal"), "fk_fact_companies_status": ("dim_status_id", "dim_status"),
+    }),
+    "dim_companies": Rules("id", required={"not_null_registry_code": "registry_code"}),
+    "dim_legal": Rules("id"),
+    "dim_status": Rules("id"),
+    "dim_date": Rules("id"),
+    "dim_activity": Rules("id"),
+}
 
 
 def _one(df: DataFrame, name: str) -> DataFrame:
@@ -22,20 +46,21 @@ def _one(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def primary_key_failures(table: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows whose key is NULL or shared with another row."""
-    per = table.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    bad = per.where(F.col(key).isNull() | (F.col("n") > 1))
-    return bad.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures")).select(
-        F.lit(name).alias("check_name"), F.col("failures").cast("bigint")
-    )
+def row_failures(table: DataFrame, name: str, rules: Rules) -> DataFrame:
+    """Rows whose key is NULL or shared with another row, and rows that lack a required value."""
+    checks = {f"pk_{name}": F.when(F.col(rules.key).isNull() | (F.col("_n") > 1), F.col("_n"))}
+    checks |= {check: F.col(check) for check in rules.required}
+    lacking = (F.count_if(F.col(column).isNull()).alias(check) for check, column in rules.required.items())
+    counts = table.groupBy(rules.key).agg(F.count(F.lit(1)).alias("_n"), *lacking)
+    sums = counts.agg(*(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias(check) for check, bad in checks.items()))
+    return sums.select(F.inline(F.array(*(F.struct(F.lit(c).alias("check_name"), F.col(c).alias("failures")) for c in checks))))
 
 
 def foreign_key_failures(table: DataFrame, fk: str, dim: DataFrame, name: str) -> DataFrame:
     """Rows whose foreign key is NULL or matches no dimension id."""
-    ids = dim.select(F.col("id").alias(fk)).where(F.col(fk).isNotNull()).distinct()
-    dangling = table.select(fk).join(ids, fk, "left_anti")
-    return _one(dangling, name)
+    values = table.groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+    dangling = values.join(dim.select(F.col("id").alias(fk)), fk, "left_anti")
+    return dangling.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(F.lit(name).alias("check_name"), "failures")
 
 
 def version_overlaps(versions: DataFrame) -> DataFrame:
@@ -60,29 +85,17 @@ def version_overlaps(versions: DataFrame) -> DataFrame:
     return _one(hits.where(F.col("registry_code").isNotNull()), "scd_overlap")
 
 
-def star_integrity_checks(star: Star) -> DataFrame:
-    """One row per declared check with its count of violating rows."""
-    dims = star.dim_companies
-    checks = [
-        primary_key_failures(star.fact_mtr, "mtr_registry_code", "pk_fact_mtr"),
-        primary_key_failures(star.fact_companies, "fact_company_id", "pk_fact_companies"),
-        primary_key_failures(dims, "id", "pk_dim_companies"),
-        primary_key_failures(star.dim_legal, "id", "pk_dim_legal"),
-        primary_key_failures(star.dim_status, "id", "pk_dim_status"),
-        primary_key_failures(star.dim_date(), "id", "pk_dim_date"),
-        primary_key_failures(star.dim_activity, "id", "pk_dim_activity"),
-        foreign_key_failures(star.fact_mtr, "dim_companies_id", dims, "fk_fact_mtr_company"),
-        foreign_key_failures(star.fact_mtr, "dim_activity_id", star.dim_activity, "fk_fact_mtr_activity"),
-        foreign_key_failures(star.fact_companies, "dim_companies_id", dims, "fk_fact_companies_company"),
-        foreign_key_failures(star.fact_companies, "dim_legal_form_id", star.dim_legal, "fk_fact_companies_legal"),
-        foreign_key_failures(star.fact_companies, "dim_status_id", star.dim_status, "fk_fact_companies_status"),
-        _one(dims.where(F.col("registry_code").isNull()), "not_null_registry_code"),
-        version_overlaps(dims),
+def star_integrity_checks(read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per declared check with its count of violating rows.
+
+    ``read`` gives a star table by name, best a stored one.
+    """
+    checks = [row_failures(read(name), name, rules) for name, rules in RULES.items()]
+    checks += [
+        foreign_key_failures(read(name), column, read(dim), check)
+        for name, rules in RULES.items() for check, (column, dim) in rules.foreign.items()
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, [*checks, version_overlaps(read("dim_companies"))])
 
 
 def impossible_calendar_days(dates: DataFrame) -> DataFrame:

@@ -98,18 +98,13 @@ def date_parse_quality(current: DataFrame) -> DataFrame:
     )
 
 
-def _limit_violations(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """(table, column, value) triples of values over their declared limit."""
-    parts = [
-        df.where(F.char_length(c) > TEXT_LIMITS[(table, c)]).select(
-            F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")
-        )
-        for c in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _limit_violations(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """(table, column, value) triples of values over their declared limit, in one pass."""
+    cells = F.array(*(
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"), F.lit(TEXT_LIMITS[t, c]).alias("limit"))
+        for t, c in columns
+    ))
+    return df.select(F.inline(F.filter(cells, lambda cell: F.char_length(cell["value"]) > cell["limit"]))).drop("limit")
 
 
 def overlong_values(cleaned_register: DataFrame, listings: DataFrame) -> DataFrame:
@@ -117,16 +112,10 @@ def overlong_values(cleaned_register: DataFrame, listings: DataFrame) -> DataFra
 
     ``listings`` are the notice rows the notice fact is built from.
     """
-    companies = _limit_violations(
-        cleaned_register, "dim_companies",
-        ["company_name", "registry_code", "vat_code", "normalized_address", "postal_code", "adr_id"],
-    )
-    notices = _limit_violations(
-        listings.select(F.col("number").alias("mtr_registry_code")), "fact_mtr", ["mtr_registry_code"]
-    )
-    areas = activity_columns(listings.select("tegevusala", "tegevusala_liik", "lisainfo"))
-    activity = _limit_violations(areas, "dim_activity", ["activity_area", "activity_type"])
-    values = companies.unionByName(notices).unionByName(activity).distinct()
+    of_companies = [place for place in TEXT_LIMITS if place[0] == "dim_companies"]
+    notices = activity_columns(listings.select(F.col("number").alias("mtr_registry_code"), "tegevusala", "tegevusala_liik", "lisainfo"))
+    others = [place for place in TEXT_LIMITS if place not in of_companies]
+    values = _limit_violations(cleaned_register, of_companies).unionByName(_limit_violations(notices, others)).distinct()
     return values.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("violation_count"),
         F.max(F.char_length("value")).cast("int").alias("max_length"),

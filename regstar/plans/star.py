@@ -146,5 +146,9 @@ class Star:
     def notice_rejects(self) -> DataFrame:
         return N.conflict_rejects(self.listings).unionByName(self._facts[1])
 
+    def table(self, name: str) -> DataFrame:
+        """A dimension or fact by its name."""
+        return self.dim_date() if name == "dim_date" else getattr(self, name)
+
     def dim_date(self, spark: SparkSession | None = None) -> DataFrame:
         return date_members(spark or self.exports.sparkSession)

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from regstar import jobs
-from regstar.plans.integrity import star_integrity_checks
+from regstar.plans.integrity import impossible_calendar_days, star_integrity_checks
 from regstar.plans.star import Star
 
 
 def _checks(star):
-    return {r.check_name: r.failures for r in star_integrity_checks(star).collect()}
+    return {r.check_name: r.failures for r in star_integrity_checks(star.table).collect()}
 
 
 def test_clean_star_has_no_violations(spark, small_dir):
@@ -39,3 +39,43 @@ def test_refresh_star_writes_all_tables(spark, small_dir, scratch_dir):
     assert counts["fact_mtr"] == fresh.fact_mtr.count()
     assert counts["dim_companies"] == fresh.dim_companies.count()
     assert {*jobs.STAR_KEYS, "dim_date"} <= set(counts)
+
+
+def test_each_check_counts_its_own_violations(spark):
+    """A star of one row a table, then with one bad row planted for each check."""
+    company = "id long, registry_code string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    day = F.lit("2024-01-01").cast("timestamp_ntz")
+    tables = {
+        "fact_mtr": spark.sql("select 'N1' mtr_registry_code, 1L dim_companies_id, 1L dim_activity_id"),
+        "fact_companies": spark.sql("select 1L fact_company_id, 1L dim_companies_id, 1L dim_legal_form_id, 1L dim_status_id"),
+        "dim_companies": spark.createDataFrame([(1, "10", None, None)], company).withColumn("valid_from", day),
+    } | {name: spark.sql("select 1L id") for name in ("dim_legal", "dim_status", "dim_date", "dim_activity")}
+
+    def violations(changed):
+        found = {r.check_name: r.failures for r in star_integrity_checks((tables | changed).get).collect()}
+        assert len(found) == 14
+        return {check: n for check, n in found.items() if n}
+
+    assert violations({}) == {}
+    keys = {"fact_mtr": "mtr_registry_code", "fact_companies": "fact_company_id"}
+    for name, table in tables.items():
+        key = keys.get(name, "id")
+        overlap = {"scd_overlap": 2} if name == "dim_companies" else {}
+        assert violations({name: table.union(table)}) == {f"pk_{name}": 2} | overlap
+        if name in keys:
+            lost = table.withColumn(key, F.lit(None).cast(table.schema[key].dataType))
+            assert violations({name: lost}) == {f"pk_{name}": 1}
+    for name, column, check in [
+        ("fact_mtr", "dim_companies_id", "fk_fact_mtr_company"), ("fact_mtr", "dim_activity_id", "fk_fact_mtr_activity"),
+        ("fact_companies", "dim_companies_id", "fk_fact_companies_company"), ("fact_companies", "dim_legal_form_id", "fk_fact_companies_legal"),
+        ("fact_companies", "dim_status_id", "fk_fact_companies_status"),
+    ]:
+        for value in (7, None):
+            assert violations({name: tables[name].withColumn(column, F.lit(value).cast("long"))}) == {check: 1}
+    nameless = tables["dim_companies"].withColumn("registry_code", F.lit(None).cast("string"))
+    assert violations({"dim_companies": nameless}) == {"not_null_registry_code": 1}
+
+
+def test_days_out_of_range_are_found(spark):
+    days = spark.sql("select * from values (1, 2024, 1, 31), (2, 1899, 1, 1), (3, 2024, 13, 1), (4, 2024, 1, 0), (5, null, 1, 1) t(id, year, month, day)")
+    assert sorted(r.id for r in impossible_calendar_days(days).collect()) == [2, 3, 4, 5]
