@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -35,11 +36,14 @@ def _plain(content: bytes) -> bytes:
 
 
 def _http(block: bytes) -> tuple[bytes | None, bytes]:
-    """An HTTP message's headers and payload; other blocks are all payload."""
+    """An HTTP message's headers and payload; other blocks are all payload.
+
+    Old archives often end header lines with a line feed alone.
+    """
     if not block.startswith(b"HTTP/"):
         return None, block
-    headers, _, payload = block.partition(b"\r\n\r\n")
-    return headers, payload
+    blank = re.search(rb"\r?\n\r?\n", block)
+    return (block[: blank.start()], block[blank.end() :]) if blank else (block, b"")
 
 
 def parse_arc(name: str, content: bytes) -> Iterator[tuple]:

@@ -77,3 +77,22 @@ def test_damaged_archives_are_named():
 def test_no_records(spark, folder):
     none = archives.read_arc(spark, f"{folder}/arc").filter(F.lit(False))
     assert archives.convert(none).count() == 0
+
+
+@pytest.mark.parametrize("end", [b"\r\n", b"\n"])
+def test_payloads_follow_headers_with_either_line_end(end):
+    # Made-up messages: with a blank line in the payload, without a payload, without a blank line.
+    head = end.join([b"HTTP/1.0 200 OK", b"X: y"])
+    for rest, payload in ((end + end + b"a\n\nb\r\n\r\nc", b"a\n\nb\r\n\r\nc"), (end + end, b""), (b"", b"")):
+        _, found = archives.parse_arc("a.arc", V1 + v1(b"http://a/1", head + rest))
+        row = dict(zip((c.split()[0] for c in archives.ARC_SCHEMA.split(", ")), found))
+        assert row["http_headers"] == head.decode() and row["payload_bytes"] == len(payload)
+        assert row["payload_digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def test_repeated_records_and_clashing_columns(spark, folder):
+    records = archives.read_arc(spark, f"{folder}/arc")
+    twice = records.unionByName(records).withColumns({"type": F.lit("x"), "refers_to": F.lit(1)})
+    archives.write_warc(archives.convert(twice.select(records.columns)), f"{folder}/twice")
+    found = archives.read_warc(spark, f"{folder}/twice").groupBy("type").count().collect()
+    assert {r.type: r["count"] for r in found}["response"] + {r.type: r["count"] for r in found}["revisit"] == 10
