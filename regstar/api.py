@@ -47,25 +47,32 @@ def _star(spark: SparkSession, data_dir: str) -> Star:
     return Star.from_tables(spark, data_dir)
 
 
+def _tables(spark: SparkSession, job: str, base: str | None) -> Tables:
+    """The tables kept under ``base``, or under a new folder of the shared storage."""
+    return Tables(spark, base or run_dir(spark, job))
+
+
 # ----------------------------------------------------------------- star
-def build_dim_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_companies
+def build_dim_companies(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Store the company dimension and the conflicts it leaves out."""
+    return jobs.build_dim_companies(_star(spark, data_dir), _tables(spark, "dim_companies", base))
 
 
-def build_dim_legal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_legal
+def build_dim_legal(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    return jobs.grow_dimension(_star(spark, data_dir), "dim_legal", _tables(spark, "dim_legal", base))
 
 
-def build_dim_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_status
+def build_dim_status(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    return jobs.grow_dimension(_star(spark, data_dir), "dim_status", _tables(spark, "dim_status", base))
 
 
-def build_dim_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).dim_activity
+def build_dim_activity(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    return jobs.grow_dimension(_star(spark, data_dir), "dim_activity", _tables(spark, "dim_activity", base))
 
 
-def build_fact_mtr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _star(spark, data_dir).fact_mtr
+def build_fact_mtr(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Store the notice fact, and the notices it rejects with a reason."""
+    return jobs.build_fact_mtr(_star(spark, data_dir), _tables(spark, "fact_mtr", base))
 
 
 def build_fact_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,24 +197,33 @@ def _register_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_lines(spark, data_dir)
 
 
-def clean_register_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.clean_register_export(_register_lines(spark, data_dir))
+def clean_register_export(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Write the clean CSV of every register file under ``base/clean_register`` and return its rows."""
+    lines = _register_lines(spark, data_dir)
+    jobs.clean_register_export(lines, f"{base or run_dir(spark, 'clean_register_export')}/clean_register")
+    return I.clean_register_export(lines)
 
 
 def register_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.register_line_rejects(_register_lines(spark, data_dir))
 
 
-def load_register_seed(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
-    return I.load_register_seed(_register_lines(spark, data_dir), strict)
+def load_register_seed(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Replace the seed table ``base/seed``; files whose header isn't the declared one are refused by name."""
+    return jobs.load_register_seed(_register_lines(spark, data_dir), f"{base or run_dir(spark, 'register_seed')}/seed")
 
 
-def load_company_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.load_company_register(_register_lines(spark, data_dir))
+def load_company_register(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Append the typed rows of all register files to the company table ``base/companies`` and return that."""
+    return jobs.load_company_register(_register_lines(spark, data_dir), f"{base or run_dir(spark, 'company_register')}/companies")
 
 
-def validate_notice_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.validate_notice_export(notice_raw_lines(spark, data_dir))
+def validate_notice_export(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Write a dated snapshot of each file's valid rows under ``base/snapshots``, report the others in
+    ``base/rejected_notice_rows`` (their count per file and five of them) and return the valid rows."""
+    raw, base = notice_raw_lines(spark, data_dir), base or run_dir(spark, "validate_notice_export")
+    jobs.validate_notice_export(raw, f"{base}/snapshots").write.mode("overwrite").parquet(f"{base}/rejected_notice_rows")
+    return I.validate_notice_export(raw)
 
 
 def raw_notice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,20 +234,26 @@ def scan_notices_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.scan_notices_inferred(notice_raw_lines(spark, data_dir))
 
 
-def load_bronze_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.load_bronze_notices(notice_exports(spark, data_dir))
+def load_bronze_notices(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Load every file's latest delivery into the table ``bronze``, in place of its earlier rows."""
+    tables = _tables(spark, "bronze", base)
+    jobs.load_bronze(notice_exports(spark, data_dir), tables, dt.date.today())
+    return tables.read("bronze").select(*I.BRONZE_COLUMNS)
 
 
-def build_silver_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.build_silver_notices(load_bronze_notices(spark, data_dir))
+def build_silver_notices(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Load bronze and replace the table ``silver``."""
+    tables = _tables(spark, "silver", base)
+    jobs.load_bronze(notice_exports(spark, data_dir), tables, dt.date.today())
+    return jobs.build_silver(tables)
 
 
 def bronze_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.bronze_file_counts(load_bronze_notices(spark, data_dir))
+    return I.bronze_file_counts(I.load_bronze_notices(notice_exports(spark, data_dir)))
 
 
 def silver_unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.silver_unique_violations(build_silver_notices(spark, data_dir))
+    return I.silver_unique_violations(I.build_silver_notices(I.load_bronze_notices(notice_exports(spark, data_dir))))
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -241,8 +263,12 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | None
                                run_date or dt.date.today())
 
 
-def missing_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.missing_key_report(notice_exports(spark, data_dir))
+def missing_key_report(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Count rejected rows per delivered file, and write five of each under ``base/rejected_samples``."""
+    exports = notice_exports(spark, data_dir)
+    path = f"{base or run_dir(spark, 'missing_key_report')}/rejected_samples"
+    I.missing_key_samples(exports).write.mode("overwrite").parquet(path)
+    return I.missing_key_report(exports)
 
 
 # ----------------------------------------------------------- data quality
@@ -317,7 +343,7 @@ def notice_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- star jobs
 def star_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star under a new folder of the shared storage and check its declared keys there."""
-    tables = Tables(spark, run_dir(spark, "star_integrity"))
+    tables = _tables(spark, "star_integrity", None)
     tables.switch(jobs.write_star(_star(spark, data_dir), tables))
     return S.star_integrity_checks(tables.read)
 
@@ -411,7 +437,7 @@ def catch_up_weekly_runs(spark: SparkSession, data_dir: str, base: str | None =
     This takes two sittings: the first ends after four steps, between bronze and silver of
     the second run, and the second goes on from there.
     """
-    tables = Tables(spark, base or run_dir(spark, "weekly_runs"))
+    tables = _tables(spark, "weekly_runs", base)
     weekly.catch_up(notice_exports(spark, data_dir), tables, max_steps=4)
     return weekly.catch_up(notice_exports(spark, data_dir), tables)
 
@@ -420,7 +446,7 @@ def withdraw_export(
     spark: SparkSession, data_dir: str, source_file: str = "MTR_2024-09-29.csv", base: str | None = None
 ) -> DataFrame:
     """Store bronze, silver and the star, take one notice file back out and return the notices that changed."""
-    star, tables = _star(spark, data_dir), Tables(spark, base or run_dir(spark, "withdraw_export"))
+    star, tables = _star(spark, data_dir), _tables(spark, "withdraw_export", base)
     jobs.load_bronze(star.exports, tables, dt.date.today())
     jobs.build_silver(tables)
     tables.switch(jobs.write_star(star, tables))

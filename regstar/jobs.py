@@ -151,6 +151,32 @@ def write_star(star: Star, tables: Tables) -> dict:
     return places
 
 
+def grow_dimension(star: Star, name: str, tables: Tables) -> DataFrame:
+    """Append to an insert-only dimension the members it lacks, and return it."""
+    path = tables.new_members(name, star.table(name), STAR_KEYS[name])
+    tables.switch({(name, path.rsplit("/", 1)[1]): path})
+    return tables.read(name)
+
+
+def build_dim_companies(star: Star, tables: Tables) -> DataFrame:
+    """Replace the company dimension and the list of conflicting snapshots that it leaves out."""
+    star.__dict__["register_states"] = _stored(star.register_states, new_folder(tables.base, "_staging"))
+    tables.switch({
+        "dim_companies": tables.write("dim_companies", star.dim_companies),
+        "dim_companies_conflicts": tables.write("dim_companies_conflicts", star.company_conflicts),
+    })
+    return tables.read("dim_companies")
+
+
+def build_fact_mtr(star: Star, tables: Tables) -> DataFrame:
+    """Replace the notice fact and the list of notices it rejects, each with a reason."""
+    star.__dict__["listings"] = _stored(star.listings, new_folder(tables.base, "_staging"))
+    tables.switch({
+        "fact_mtr": tables.write("fact_mtr", star.fact_mtr), "fact_mtr_rejects": tables.write("fact_mtr_rejects", star.notice_rejects),
+    })
+    return tables.read("fact_mtr")
+
+
 def append_new_members(members: DataFrame, path: str, natural_key: list[str]) -> DataFrame:
     """Append to an insert-only dimension the members whose natural key it
     lacks (NULLs equal), and return the dimension.

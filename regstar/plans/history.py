@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from regstar.functions.dates import dated_end, end_kind
 from regstar.functions.text import clean_cell, is_missing, strip_ws
+from regstar.operators.joins import spread_join
 from regstar.operators.listings import consecutive_changes, keyed_states, listing_pairs
-from regstar.plans.notices import activity_columns
+from regstar.plans.notices import activity_columns, company_codes, keyed_rows, version_ranges
 from regstar.plans.register import TRACKED_ATTRIBUTES, county_of
 from regstar.sources.exports import NOTICE_FIELDS
 
@@ -229,23 +230,18 @@ def notice_name_mismatch(current: DataFrame, versions: DataFrame) -> DataFrame:
     """Newest-export notices naming their company differently from the
     company version in force on the export date.
 
-    Notices are reduced to distinct (number, code, name, date) first, then
-    joined to the versions of their code; each code has few versions, and
-    adaptive execution splits the hot company's partition.
+    Each notice meets one row with all versions of its company, and a company with
+    very many notices is spread over several tasks.
     """
     rows = _newest_keyed(current).select(
         "number", "registry_code", clean_cell("ettevotja_nimi").alias("notice_name"), "export_date"
     ).where(F.col("notice_name").isNotNull()).distinct()
-    at = F.col("export_date").cast("timestamp_ntz")
-    named = versions.select(
-        "registry_code", "valid_from", "valid_to", F.col("company_name").alias("register_name")
-    )
-    joined = rows.join(named, "registry_code").where(
-        (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
-    )
-    return joined.where(
-        F.col("register_name").isNotNull() & (F.col("notice_name") != F.col("register_name"))
-    ).select("number", "registry_code", "notice_name", "register_name").distinct()
+    joined = spread_join(rows, version_ranges(versions, "company_name"), "registry_code", company_codes(keyed_rows(current)))
+    started = F.filter("versions", lambda v: v["valid_from"] <= F.col("export_date").cast("timestamp_ntz"))
+    named = joined.withColumn("started", started).withColumn("register_name", F.get("started", F.size("started") - 1)["company_name"])
+    return named.where(F.col("notice_name") != F.col("register_name")).select(
+        "number", "registry_code", "notice_name", "register_name"
+    ).distinct()
 
 
 def notice_history(current: DataFrame) -> DataFrame:
