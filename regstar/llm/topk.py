@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -127,7 +128,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
     ).filter(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = 1 + n // SHARD_ROWS, 1 + asking // QUERY_BLOCK
-    groups = min(shards, MAX_GROUPS)
+    # As many groups as shards in each, so that both tasks and shared scores grow with the table.
+    groups = min(math.isqrt(shards), MAX_GROUPS)
 
     def matrix(column: pd.Series) -> np.ndarray:
         return np.stack(column.to_list()).astype(np.int64)

@@ -54,3 +54,32 @@ def test_whole_table(spark, small_dir):
 
 def test_empty_table(spark):
     assert topk.exact_top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.lit(True)).count() == 0
+
+
+def test_scores_carried_from_shard_to_shard_rule_out_more():
+    class Counting(topk.Best):
+        compared = 0
+
+        def _add(self, rows, scores, ids):
+            Counting.compared += scores.size
+            super()._add(rows, scores, ids)
+
+    draw = np.random.default_rng(3)
+    points = (draw.normal(size=(8_000, 4)) * 1_000).astype(np.int64)
+    shards = []
+    for part in np.array_split(np.arange(len(points)), 8):
+        order, nodes = topk.ball_tree(part, points[part].astype(np.float64))
+        shards.append(topk.Shard(part[order], points[part[order]], nodes))
+    asked = np.arange(20)
+
+    def compared(searches):
+        Counting.compared, found = 0, []
+        for visited in searches:
+            best = Counting(asked, points[asked], 10)
+            for shard in visited:
+                best.visit(shard)
+            found.append(best.scores)
+        return Counting.compared, np.sort(np.concatenate(found, axis=1))[:, -10:]
+
+    (together, one), (apart, other) = compared([shards]), compared([[s] for s in shards])
+    assert together < 0.95 * apart and (one == other).all()
