@@ -16,9 +16,12 @@ from regstar.llm.shards import dealt
 from regstar.llm.staging import staged
 
 WIDTH = 400
-# Every string of WIDTH bytes holds a marked run of this many, the one of lowest hash;
-# only where that run recurs can the string recur.
+# Of every SPAN runs of RUN bytes in a row, the one of lowest hash is marked.  A string of
+# WIDTH bytes recurs only if the marked run of each such span in it does.
 RUN = 64
+SPAN = 112
+# Strings that are compared with their neighbours at a time.
+COMPARED = 1 << 14
 SHARD_BYTES = 2 << 20
 # Phrases of the suffix arrays: one byte pair in so many ends one.
 CUTS = np.random.default_rng(4).random((256, 256)) < 1 / 16
@@ -126,13 +129,13 @@ def _phrases(text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(pair | far | (place == n)), np.minimum(seen, n)
 
 
-def repeated(texts: list[np.ndarray], starts: list[np.ndarray], keys: np.ndarray, width: int) -> np.ndarray:
+def repeated(texts: list[np.ndarray], starts: list[np.ndarray], width: int) -> np.ndarray:
     """Number the strings of ``width`` bytes at ``starts``: equal ones alike.
 
-    ``keys`` has two hashes for each.  The bytes that these strings cover are cut into
-    phrases, numbered in the order of their bytes, and these numbers go into one
-    suffix array.  Strings sorted by their bytes before the first phrase, then by the
-    place of the suffix there, have equal ones as neighbours.
+    The bytes that these strings cover are cut into phrases, numbered in the order of
+    their bytes, and these numbers go into one suffix array.  Strings sorted by their
+    bytes before the first phrase, then by the place of the suffix there, have equal ones
+    as neighbours, so each is compared with the one before it and no other.
     """
     phrases: dict[bytes, int] = {}
     symbols, heads, nexts, size = [], [], [], 0
@@ -157,8 +160,14 @@ def repeated(texts: list[np.ndarray], starts: list[np.ndarray], keys: np.ndarray
     place = np.empty(size + 1, dtype=np.int64)
     place[suffix_array(np.append(ranks[symbols], 0))] = np.arange(size + 1)
     order = np.lexsort((place[np.concatenate(nexts)], np.concatenate(heads)))
-    new = np.concatenate([[True], (keys[order[1:]] != keys[order[:-1]]).any(axis=1)])
-    groups = np.empty(len(keys), dtype=np.int64)
+    offsets = np.cumsum([0, *map(len, texts)])
+    at = np.concatenate([found + offset for found, offset in zip(starts, offsets)])[order]
+    strings = np.lib.stride_tricks.sliding_window_view(np.concatenate(texts), width)
+    new = np.ones(len(order), dtype=bool)
+    for i in range(1, len(order), COMPARED):
+        some = strings[at[i - 1 : i + COMPARED]]
+        new[i : i + COMPARED] = (some[1:] != some[:-1]).any(axis=1)
+    groups = np.empty(len(order), dtype=np.int64)
     groups[order] = np.cumsum(new) - 1
     return groups
 
@@ -181,7 +190,7 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def marked(text: np.ndarray) -> np.ndarray:
         hashes = rolling(BYTE_VALUES[text], RUN)
-        return hashes[marks(hashes, width - RUN + 1)]
+        return hashes[marks(hashes, SPAN)]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,17 +215,16 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
         texts = [np.frombuffer(t, dtype=np.uint8) for t in distinct]
         starts, far, keys = [], [], [np.zeros((0, 2), np.uint64)]
         for text in texts:
-            # A string recurs only if the run of lowest hash in it does.
-            low = lowest(rolling(BYTE_VALUES[text], RUN), width - RUN + 1)
+            low = lowest(rolling(BYTE_VALUES[text], RUN), SPAN)
             new = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]])[: len(low)])
             state = np.array([runs.get(h, -1) for h in low[new].tolist()], dtype=np.int64)
-            state = np.repeat(state, np.diff(np.append(new, len(low))))
+            state = lowest(np.repeat(state, np.diff(np.append(new, len(low)))), width - RUN - SPAN + 2)
             starts.append(np.flatnonzero(state >= 0))
             far.append(state[starts[-1]] == 1)
             if len(starts[-1]):
                 keys.append(np.stack([rolling(BYTE_VALUES[text], width, b)[starts[-1]] for b in (FIRST, SECOND)], axis=1))
         keys = np.concatenate(keys)
-        groups = repeated(texts, starts, keys, width)
+        groups = repeated(texts, starts, width)
         again = np.bincount(groups, minlength=1)[groups] > 1
         first = np.zeros(len(groups), dtype=bool)
         first[np.unique(groups, return_index=True)[1]] = True
