@@ -92,8 +92,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         earlier = (F.bit_count(apart.bitwiseAND(F.lit(_signed(m)))) > 1 for m in masks[:j])
         return reduce(Column.__and__, earlier, (bit >= cuts[j]) & (bit < cuts[j + 1]) & single)
 
+    # The index has 64 rows for each fingerprint, which Spark's size estimate leaves out:
+    # without the hint it would send the whole index to every task.
     return index.alias("x").join(
-        index.alias("y"),
+        index.alias("y").hint("merge"),
         (bit == F.col("y.bit")) & (F.col("x.rest") == F.col("y.rest"))
         & (F.col("x.fingerprint") < F.col("y.fingerprint")) & (F.bit_count(apart) <= max_bits)
         & reduce(Column.__or__, (first_met(j) for j in range(n))),

@@ -61,6 +61,14 @@ def test_pairs_for_every_distance(spark):
         assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_index_is_never_broadcast(spark):
+    """Its size is underestimated, so a broadcast of it would outgrow the driver's memory."""
+    prints = spark.range(1).selectExpr("explode(array(1L, 3L, 1L << 40)) as fingerprint")
+    pairs = simhash.near_fingerprints(prints)
+    assert {tuple(r) for r in pairs.collect()} == {(1, 3), (1, 1 << 40), (3, 1 << 40)}
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_follows_sql_hash(spark):
     """One shingle votes alone, so the fingerprint is its XXH64 with seed 42."""
     row = spark.sql("select xxhash64('a b c') as h").first()
