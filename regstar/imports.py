@@ -23,10 +23,11 @@ def import_notice_files(spark: SparkSession, path: str, base: str, encoding: str
     each file, from which the result is read.
     """
     records = read_records(spark, path, f"{base}/records", encoding=encoding)
-    records.write.parquet(f"{base}/raw_notices")
-    records = spark.read.parquet(f"{base}/raw_notices")
-    I.validation_rejects(records).write.parquet(f"{base}/rejected_notice_rows")
-    I.write_notice_snapshots(I.validate_notice_export(records), f"{base}/snapshots")
+    # Splitting records is the dearest step, so it runs once.
+    I.notice_line_cells(records).write.parquet(f"{base}/notice_cells")
+    cells = spark.read.parquet(f"{base}/notice_cells")
+    I.cell_rejects(cells).write.parquet(f"{base}/rejected_notice_rows")
+    I.write_notice_snapshots(cells.where("registrikood is not null"), f"{base}/snapshots")
     return read_notice_snapshots(spark, f"{base}/snapshots").select(F.col("snapshot").alias("source_file"), *NOTICE_FIELDS)
 
 
