@@ -116,7 +116,7 @@ def test_raw_files_join_the_star_as_its_newest_data(spark, small_dir, scratch_di
 
 def test_validation_splits_a_line_few_times(spark):
     """A filter on a cell must not repeat the costly split for each mention of the cell."""
-    raw = spark.range(1).selectExpr("'a.csv' as file_name", "id + 2 as line_no", "'N1;Firma;123' as line")
+    raw = spark.range(1, 2).selectExpr("'a.csv' as file_name", "id + 2 as line_no", "concat('N', id, ';Firma;123') as line")
     valid = I.validate_notice_export(raw)
     assert [(r.number, r.registrikood, r.lisainfo) for r in valid.collect()] == [("N1", "123", None)]
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") <= 4
