@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regstar import jobs
 from regstar.plans.integrity import impossible_calendar_days, star_integrity_checks
+from regstar.plans.notices import PAYLOAD, latest_listings
 from regstar.plans.star import Star
 
 
@@ -79,3 +80,23 @@ def test_each_check_counts_its_own_violations(spark):
 def test_days_out_of_range_are_found(spark):
     days = spark.sql("select * from values (1, 2024, 1, 31), (2, 1899, 1, 1), (3, 2024, 13, 1), (4, 2024, 1, 0), (5, null, 1, 1) t(id, year, month, day)")
     assert sorted(r.id for r in impossible_calendar_days(days).collect()) == [2, 3, 4, 5]
+
+
+def test_known_companies_need_no_versions(spark, small_dir):
+    star = Star.from_tables(spark, small_dir)
+    codes = star.cleaned_register.select("registry_code").distinct()
+    known = star.of_known_companies(codes)
+    assert "Window" not in known._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r[0] for r in known.collect()) == sorted(r[0] for r in star.dim_companies.select("registry_code").distinct().collect())
+
+
+def test_only_latest_listings_are_compared(spark):
+    """Made-up listings: the sort that compares rows comes after the choice of dates."""
+    fields = ", ".join(f"{c} string" for c in PAYLOAD)
+    cells = ("A", "10", None, None, "x", "y", None, None)
+    rows = [("N1", 1, *cells), ("N1", 2, *cells), ("N2", 1, *cells), ("N2", 2, *cells), ("N2", 2, "B", *cells[1:]), ("N3", 1, *cells), (None, 2, *cells)]
+    listed = spark.createDataFrame(rows, f"number string, day int, {fields}").withColumn("export_date", F.date_add(F.lit("2024-01-01"), "day"))
+    found = latest_listings(listed.repartition(3))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.number, r.export_date.day, r.is_conflict) for r in found.collect()} == {("N1", 3, False), ("N2", 3, True), ("N3", 2, False), (None, 3, False)}
+    assert 0 < plan.index("SortAggregate") < plan.index("ShuffledHashJoin") and "Sort" not in plan[plan.index("ShuffledHashJoin") :]
