@@ -88,17 +88,19 @@ def withdraw_export(star: Star, source_file: str, tables: Tables) -> DataFrame:
     """Take every delivery of a notice file back out of bronze, silver and the stored star.
 
     ``star`` is over all delivered data.  Other files' rows in bronze stay where they are,
-    activity members stay, and so do all ids.  All tables switch at the end, together.
+    activity members stay, and so do all ids.  Company tables follow the register alone, so
+    they stay as stored.  All tables switch at the end, together.
     Returns the notices that this ``removed``, ``added`` or ``changed``, with their values
     afterwards, or those before for removed ones.  A file that was never delivered changes nothing.
     """
     before = _notices(tables)
     if source_file in tables.parts("bronze"):
         rest = Star(star.exports.where(F.col("source_file") != source_file), star.register_rows)
+        rest.__dict__["_versions"] = tables.read("dim_companies"), tables.read("dim_companies_conflicts")
         silver = I.build_silver_notices(tables.read("bronze").where(F.col("allikas") != source_file))
         before.write.parquet(place := jobs.new_folder(tables.base, "_notices_before"))
         before = tables.spark.read.parquet(place)
-        tables.switch({("bronze", source_file): None, "silver": tables.write("silver", silver)} | jobs.write_star(rest, tables))
+        tables.switch({("bronze", source_file): None, "silver": tables.write("silver", silver)} | jobs.write_notices(rest, tables))
     old, new = before.toDF("mtr_registry_code", "old", "old_activity"), _notices(tables).toDF("mtr_registry_code", "new", "new_activity")
     same = F.col("old").eqNullSafe(F.col("new")) & F.col("old_activity").eqNullSafe(F.col("new_activity"))
     change = F.when(F.col("new").isNull(), "removed").when(F.col("old").isNull(), "added").otherwise("changed")
