@@ -112,3 +112,22 @@ def test_fact_mtr(built):
         for r in star.fact_mtr_wide.collect()
     }
     assert got == expected
+
+
+def test_stored_company_states_hold_each_agreeing_value_once(spark, tmp_path):
+    from regstar.plans.register import TRACKED_ATTRIBUTES, snapshot_states, store_states
+
+    day = dt.date(2024, 6, 30)
+    texts = [*TRACKED_ATTRIBUTES, "legal_form", "legal_form_subtype", "status_code", "asukoha_ehak_tekstina"]
+    rows = [
+        ("1", day, *["a"] * 10), ("1", day, *["a"] * 10),
+        ("2", day, *["a"] * 6, "OÜ", None, "R", "x"), ("2", day, *["b"] * 6, "OÜ", None, "L", "x"),
+        ("3", day, *[None] * 10), ("3", day, None, "v", *[None] * 8),
+    ]
+    cleaned = spark.createDataFrame(rows, "registry_code string, snapshot_date date, " + ", ".join(f"{c} string" for c in texts))
+    states = snapshot_states(cleaned)
+    read = store_states(states, f"{tmp_path}/states")
+    assert sorted(read.collect()) == sorted(states.select(read.columns).collect())
+    written = spark.read.parquet(f"{tmp_path}/states").orderBy("registry_code")
+    kept = written.selectExpr("attrs_hi is not null", "legal_hi is not null", "place_hi is not null").collect()
+    assert [tuple(r) for r in kept] == [(False, False, False), (True, True, False), (True, False, False)]
