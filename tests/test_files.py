@@ -90,3 +90,19 @@ def test_insert_only_members(spark, odd_dir, scratch_dir):
     again = jobs.append_new_members(members, path, ["legal_form", "legal_form_subtype"])
     assert sorted(map(_key, dim.collect())) == sorted(map(_key, members.collect()))
     assert again.count() == members.count()
+
+
+def test_a_larger_bronze_load_has_more_tasks_not_larger_ones(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_TASK", 500, raising=False)
+    # One company holds most of the made-up notices.
+    company = F.when(F.col("id") % 4 == 0, F.col("id")).otherwise(7).cast("string")
+    day = F.lit(None).cast("date")
+    bronze = spark.range(6_000).select(
+        company.alias("registrikood"), F.concat(F.lit("area "), "id").alias("tegevusala"), day.alias("alguskuupaev"),
+        day.alias("loppkuupaev"), F.lit("aktiivne").alias("staatus"), F.lit("a.csv").alias("allikas"),
+    )
+    ingest.write_bronze(bronze, f"{scratch_dir}/bronze")
+    stored = spark.read.parquet(f"{scratch_dir}/bronze").select(*bronze.columns)
+    assert stored.exceptAll(bronze).isEmpty() and stored.count() == 6_000
+    sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) < 1_000
