@@ -37,7 +37,9 @@ LEAST_TASKS = 3
 
 # ------------------------------------------------------------ register lines
 def register_fields(lines: DataFrame) -> DataFrame:
-    """Register lines with their raw fields split out and counted."""
+    """Register lines with their raw fields split out and counted; lines stored that way are taken as they are."""
+    if "fields" in lines.columns:
+        return lines
     return lines.select(
         "file_name", "line_no", "line",
         split_fields("line").alias("fields"),
@@ -132,21 +134,22 @@ def load_register_seed(lines: DataFrame, strict: bool = True) -> DataFrame:
 def named_register_cells(lines: DataFrame) -> DataFrame:
     """Cleaned company rows, columns matched to each file's header by name.
 
-    Every file's header (one row per file) is joined to its data lines, and
-    each declared column takes the cell at the position its name holds in
-    that header, NULL when it is empty or the header lacks it.
+    The positions of all names in a file's header (one row per file) are joined to
+    its data lines, and each declared column takes the cell at its position, NULL
+    when it is empty or the header lacks it.
     """
     cells = register_cells(lines)
     data = cells.where(F.col("line_no") > 1)
-    heads = register_headers(lines).where(F.col("header").isNotNull())
-    joined = lookup_join(data, heads, "file_name")
+    heads = register_headers(lines.where(F.col("line_no") == 1)).where(F.col("header").isNotNull())
+    # Names are looked up once for each file, not for each of its lines.
+    positions = F.array(*(F.array_position("header", c).cast("int") for c in REGISTER_FIELDS))
+    joined = lookup_join(data, heads.select("file_name", positions.alias("positions")), "file_name")
 
-    def by_name(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name).cast("int")
-        cell = F.when(pos > 0, F.element_at(F.col("cells"), F.greatest(pos, F.lit(1))))
+    def at_position(i: int) -> Column:
+        cell = F.get("cells", F.get("positions", F.lit(i)) - 1)
         return F.when(cell != "", cell)
 
-    return joined.select("file_name", "line_no", *[by_name(c).alias(c) for c in REGISTER_FIELDS])
+    return joined.select("file_name", "line_no", *[at_position(i).alias(c) for i, c in enumerate(REGISTER_FIELDS)])
 
 
 def typed_companies(named: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from regstar import imports
 from regstar.plans import ingest
 from regstar.sources.exports import NOTICE_FIELDS, NOTICE_HEADER, REGISTER_FIELDS, read_notice_snapshots
 
+LINE = "file_name string, line_no long, line string"
+
 
 def write(path, header, rows):
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -46,6 +48,37 @@ def test_company_files_match_columns_by_name(spark, scratch_dir):
         assert spark.read.parquet(f"{out}{run}/rejected_register_lines").count() == 1
 
 
+def test_company_rows_come_from_the_runs_own_table(spark, scratch_dir):
+    # A company made up for the test.
+    write(f"{scratch_dir}/raw/companies.csv", REGISTER_FIELDS, [[*"abcdefghijklmnopq"], ["too", "short"]])
+    rows = imports.import_company_files(spark, f"{scratch_dir}/raw", f"{scratch_dir}/out")
+    assert rows.count() == 1 and all("/out/companies/" in f for f in rows.inputFiles())
+
+
+def test_stored_fields_are_not_split_again(spark, scratch_dir):
+    lines = spark.createDataFrame([("a.csv", 1, ";".join(REGISTER_FIELDS)), ("a.csv", 2, ";" * 16)], LINE)
+    ingest.register_fields(lines).write.parquet(f"{scratch_dir}/fields")
+    fields = spark.read.parquet(f"{scratch_dir}/fields")
+    for found in (ingest.named_register_cells(fields), ingest.register_line_rejects(fields)):
+        assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cells_follow_each_files_header(spark):
+    # Companies made up for the test: b.csv names a column twice and lacks another, c.csv has no whole header, d.csv none.
+    doubled = ["kmkr_nr", *REGISTER_FIELDS[1:]]
+    data = [str(i) for i in range(17)]
+    lines = [
+        ("a.csv", 1, ";".join(REGISTER_FIELDS)), ("a.csv", 2, ";".join(data)), ("a.csv", 3, ";".join(data)), ("a.csv", 4, None),
+        ("a.csv", 5, '"";' + " ;" * 15), ("b.csv", 1, ";".join(doubled)), ("b.csv", 2, ";".join(data)), ("b.csv", 3, ""),
+        ("c.csv", 1, "nimi"), ("c.csv", 2, ";".join(data)), ("d.csv", 2, ";".join(data)), (None, 1, ";".join(REGISTER_FIELDS)), (None, 2, ";".join(data)),
+    ]
+    found = ingest.named_register_cells(spark.createDataFrame(lines, LINE)).orderBy("file_name", "line_no").collect()
+    swapped = [None, *data[1:4], "0", *data[5:]]
+    assert [tuple(r) for r in found] == [
+        ("a.csv", 2, *data), ("a.csv", 3, *data), ("a.csv", 5, *[None] * 17), ("b.csv", 2, *swapped),
+    ]
+
+
 def test_snapshots_keep_breaks_quotes_and_spaces_in_every_cell(spark, scratch_dir):
     cells = [' a\rb', "c\n", "\r\nd", 'e"', ";,f ", '"g"', "h\\", "i\\n", "'j"]
     rows = spark.createDataFrame([("mtr_notices_2024-10-06_001.csv", i, *(cells[i:] + cells[:i])) for i in range(9)], ["file_name", "line_no", *NOTICE_FIELDS])
