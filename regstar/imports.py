@@ -26,7 +26,9 @@ def import_notice_files(spark: SparkSession, path: str, base: str, encoding: str
     # Splitting records is the dearest step, so it runs once.
     I.notice_line_cells(records).write.parquet(f"{base}/notice_cells")
     cells = spark.read.parquet(f"{base}/notice_cells")
-    I.cell_rejects(cells).write.parquet(f"{base}/rejected_notice_rows")
+    # The report reads its rows twice, to count and to show them, so these are set apart first.
+    cells.where("registrikood is null").write.parquet(f"{base}/notices_without_code")
+    I.cell_rejects(spark.read.parquet(f"{base}/notices_without_code")).write.parquet(f"{base}/rejected_notice_rows")
     I.write_notice_snapshots(cells.where("registrikood is not null"), f"{base}/snapshots")
     return read_notice_snapshots(spark, f"{base}/snapshots").select(F.col("snapshot").alias("source_file"), *NOTICE_FIELDS)
 

@@ -67,27 +67,28 @@ def read_records(spark: SparkSession, path: str, store: str, sep: str = ";", enc
     ``source_file``, that is the file's name.  Lines are kept under ``store``, a new folder,
     so that every step sees the same chunks.
     """
-    _lines(spark, path, sep, encoding).write.parquet(f"{store}/lines")
-    lines = spark.read.parquet(f"{store}/lines")
     chunk = ["file_name", "chunk"]
-    states = _chained(lines.select(*chunk, "at", "out", "in"), chunk, "at")
-    last = F.struct("at", F.when(F.col("after_out") == 0, F.col("out")).otherwise(F.col("in")).alias("out"),
-                    F.when(F.col("after_in") == 0, F.col("out")).otherwise(F.col("in")).alias("in"))
-    chunks = states.groupBy(*chunk).agg(
-        F.max(last).alias("last"), F.count_if(F.col("after_out") == 0).alias("records_out"), F.count_if(F.col("after_in") == 0).alias("records_in")
-    ).select(*chunk, "last.out", "last.in", "records_out", "records_in")
+    so_far = Window.partitionBy(*chunk).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Chaining sorts every line, so it runs once, for both ways to enter a chunk.
+    _chained(_lines(spark, path, sep, encoding), chunk, "at").withColumns({
+        f"records_{way}": F.count_if(F.col(f"after_{way}") == 0).over(so_far) for way in ("out", "in")
+    }).write.parquet(f"{store}/lines")
+    lines = spark.read.parquet(f"{store}/lines")
+
+    def at_end(way: str) -> Column:
+        return F.max_by(F.when(F.col(f"after_{way}") == 0, F.col("out")).otherwise(F.col("in")), "at").alias(way)
+
+    chunks = lines.groupBy(*chunk).agg(at_end("out"), at_end("in"), F.max("records_out").alias("records_out"), F.max("records_in").alias("records_in"))
     entered = _chained(chunks, ["file_name"], "chunk").select(
         *chunk, F.col("after_out").alias("entered"),
         F.when(F.col("after_out") == 0, F.col("records_out")).otherwise(F.col("records_in")).alias("records"),
     )
     earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    entered = entered.select(*chunk, "entered", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before"))
-    known = lookup_join(_chained(lines, chunk, "at"), entered, chunk)
-    within = F.when(F.col("entered") == 0, F.col("after_out")).otherwise(F.col("after_in"))
-    so_far = Window.partitionBy(*chunk).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    entered.select(*chunk, "entered", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("records_before")).write.parquet(f"{store}/chunks")
+    known = lookup_join(lines, spark.read.parquet(f"{store}/chunks"), chunk)
     # Lines at the head of a chunk that go on with a record get the number of the last one before.
-    number = F.col("records_before") + F.sum(1 - within).over(so_far)
+    number = F.col("records_before") + F.when(F.col("entered") == 0, F.col("records_out")).otherwise(F.col("records_in"))
     pieces = F.array_sort(F.collect_list(F.struct("chunk", "at", "line")))
-    return known.select("file_name", "chunk", "at", "line", number.alias("line_no")).groupBy("file_name", "line_no").agg(pieces.alias("pieces")).select(
-        "file_name", "line_no", F.regexp_replace(F.array_join("pieces.line", "\n"), "\r\\z", "").alias("line")
+    return known.select("file_name", "chunk", "at", "line", number.alias("line_no")).groupBy("file_name", "line_no").agg(
+        F.regexp_replace(F.array_join(pieces["line"], "\n"), "\r\\z", "").alias("line")
     )

@@ -50,3 +50,12 @@ def test_records_equal_those_of_the_csv_module(spark, scratch_dir, encoding, pyt
         found.setdefault(r.file_name, []).append(r.cells)
         assert r.line_no == len(found[r.file_name])
     assert found == expected
+
+
+def test_lines_are_sorted_before_they_are_stored(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/raw")
+    with open(f"{scratch_dir}/raw/a.csv", "w") as out:
+        out.write('a;b\n"1\n";2\n\n')
+    records = read_records(spark, f"{scratch_dir}/raw", f"{scratch_dir}/store", encoding="UTF-8")
+    assert [tuple(r) for r in records.orderBy("line_no").collect()] == [("a.csv", 1, "a;b"), ("a.csv", 2, '"1\n";2'), ("a.csv", 3, "")]
+    assert "Window" not in records._jdf.queryExecution().optimizedPlan().toString()
