op11_license_scan: split texts at the gaps between words

Symptom: Nearly all CPU time of the license scan went into cutting texts into words, both when it counts documents by word and when it looks for notices.
Evidence: Over 0.51 GB it took 429 CPU seconds a GB; each of these two passes took 106 s of JVM CPU, in a regular expression that extracts words one by one.
Fix: Lowered texts are split at whatever stands between words, and the empty parts at either end are dropped. The words stay the same.
Effect: at 0.6 GB of input CPU 1036 -> 507 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 46 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8999 -> 2367 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 108 -> 38 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 510 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,8 @@ from regstar.llm.staging import staged
 
 # Runs of digits, small Latin letters and anything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between them.
+GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The Kelvin sign is the only other character whose small form lies within A to Z.
 KELVIN, NO_LETTER = "\u212a", "\u00c5"
 # Phrases that count wherever their words stand next to each other.
@@ -45,9 +47,13 @@ def _words(text: str) -> list[str]:
 
 
 def text_words(text: Column) -> Column:
-    """A text's words, with A to Z in lower case; none if it is null."""
+    """A text's words, with A to Z in lower case; none if it is null.
+
+    Splitting at the gaps takes about a third of the time of extracting each word.
+    """
     lowered = F.lower(F.replace(text, F.lit(KELVIN), F.lit(NO_LETTER)))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    # A gap at either end of a text leaves an empty part there.
+    return F.coalesce(F.array_remove(F.split(lowered, GAP), ""), F.array().cast("array<string>"))
 
 
 def _strings(values: Sequence[str]) -> Column:

@@ -52,6 +52,14 @@ def test_matches_equal_those_of_comparing_everything(spark):
     assert found(spark, texts) == [expected(t) for t in texts]
 
 
+def test_texts_are_split_at_the_gaps_between_words(spark):
+    texts = [None, "", " ", ".a", "a.", "..A--b\x00c\n", "\x7fÕun\u00a0x\u2028y z", "K\u212a \u0130 ß", "\U0001f600 9\U0001f600a", "`{a}[Z]@0:9/"]
+    split = spark.createDataFrame(list(enumerate(texts)), "id long, text string").select("id", licenses.text_words(F.col("text")).alias("words"))
+    lowered = [re.sub("\u212a", "\u00e5", t or "").lower() for t in texts]
+    assert [r.words for r in split.orderBy("id").collect()] == [WORD.findall(t) for t in lowered]
+    assert "regexp_extract_all" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_common_notices_are_told_apart(spark):
     texts = [
         "Code by us. Licensed under the Apache License, Version 2.0.", "Released under the MIT License.",
